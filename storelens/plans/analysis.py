@@ -21,26 +21,37 @@ SAMPLE_SEED = 20240101
 CORRELATED_COLUMNS = ("rating", "reviews", "size")
 
 # ---------------------------------------------------------------- orderings
-INSTALLS_ORDER = (
-    F.col("total_installs").desc_nulls_last(),
-    F.col("category").asc_nulls_last(),
-)
-RATING_ORDER = (
-    F.round(F.col("avg_rating"), 6).desc_nulls_last(),
-    F.col("category").asc_nulls_last(),
-)
-TOP_INSTALLS_ORDER = (
-    F.col("installs").desc_nulls_last(),
-    F.col("app").asc_nulls_last(),
-    F.col("category").asc_nulls_last(),
-    F.col("rating").asc_nulls_last(),
-)
-TOP_RATING_ORDER = (
-    F.col("rating").desc_nulls_last(),
-    F.col("app").asc_nulls_last(),
-    F.col("category").asc_nulls_last(),
-    F.col("installs").asc_nulls_last(),
-)
+
+
+def installs_order() -> tuple[Column, ...]:
+    """Categories by total installs, highest first; ties by category, null category last."""
+    return (F.col("total_installs").desc_nulls_last(), F.col("category").asc_nulls_last())
+
+
+def rating_order() -> tuple[Column, ...]:
+    """Categories by mean rating rounded to six decimals, highest first; ties by category."""
+    return (F.round(F.col("avg_rating"), 6).desc_nulls_last(), F.col("category").asc_nulls_last())
+
+
+def top_installs_order() -> tuple[Column, ...]:
+    """Rows by installs, most first; ties by app, category, rating ascending, nulls last."""
+    return (
+        F.col("installs").desc_nulls_last(),
+        F.col("app").asc_nulls_last(),
+        F.col("category").asc_nulls_last(),
+        F.col("rating").asc_nulls_last(),
+    )
+
+
+def top_rating_order() -> tuple[Column, ...]:
+    """Rows by rating, highest first; ties by app, category, installs ascending, nulls last."""
+    return (
+        F.col("rating").desc_nulls_last(),
+        F.col("app").asc_nulls_last(),
+        F.col("category").asc_nulls_last(),
+        F.col("installs").asc_nulls_last(),
+    )
+
 
 # ---------------------------------------------------------------- reference SQL
 
@@ -179,20 +190,20 @@ def category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def categories_by_installs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All categories with their position by total installs, highest first."""
-    ranked = R.with_positions(category_summary(spark, tables_dir), INSTALLS_ORDER)
+    ranked = R.with_positions(category_summary(spark, tables_dir), installs_order())
     return ranked.select("position", "category", "total_installs", "avg_rating")
 
 
 def categories_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All categories with their position by mean rating (rounded to six decimals), highest first."""
-    ranked = R.with_positions(category_summary(spark, tables_dir), RATING_ORDER)
+    ranked = R.with_positions(category_summary(spark, tables_dir), rating_order())
     return ranked.select("position", "category", "avg_rating", "total_installs")
 
 
 def category_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category totals with the category's position in both rankings."""
     summary = category_summary(spark, tables_dir)
-    ranked = R.with_positions(R.with_positions(summary, INSTALLS_ORDER, "installs_position"), RATING_ORDER, "rating_position")
+    ranked = R.with_positions(R.with_positions(summary, installs_order(), "installs_position"), rating_order(), "rating_position")
     return ranked.select("category", "total_installs", "avg_rating", "installs_position", "rating_position")
 
 
@@ -202,13 +213,13 @@ def _projected(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_by_installs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five cleaned rows with the most installs, ties broken by app, category, rating."""
-    top = R.top_k(_projected(spark, tables_dir), TOP_N, TOP_INSTALLS_ORDER)
+    top = R.top_k(_projected(spark, tables_dir), TOP_N, top_installs_order())
     return top.select("position", "app", "category", "rating", "installs")
 
 
 def top_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five cleaned rows with the highest rating (no minimum review count)."""
-    top = R.top_k(_projected(spark, tables_dir), TOP_N, TOP_RATING_ORDER)
+    top = R.top_k(_projected(spark, tables_dir), TOP_N, top_rating_order())
     return top.select("position", "app", "category", "rating", "installs")
 
 
