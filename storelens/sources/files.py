@@ -7,8 +7,10 @@ from pyspark.sql.types import StructType
 
 # Options for reading and writing listing CSV files: doubled-quote escaping,
 # a header line, and text kept exactly as it stands.
-CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "mode": "PERMISSIVE"}
-CSV_WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "escapeQuotes": "true", "quoteAll": "false"}
+# Spark's CSV writer trims leading and trailing white space unless told not to.
+_KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "mode": "PERMISSIVE", **_KEEP_SPACES}
+CSV_WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "escapeQuotes": "true", "quoteAll": "false", **_KEEP_SPACES}
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, **options: str) -> DataFrame:
