@@ -202,15 +202,22 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null values per column: (column_name, n_distinct_approx).
-
-    One scan, no shuffle of rows: each partition builds a fixed-size sketch per
-    column and only the sketches are merged.  ``rsd`` is the relative standard
-    deviation; the default 0.01 keeps estimates within 5% (five deviations).
+def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct non-null values per column: (column_name, n_distinct_approx).
+
+    One scan, no shuffle of rows: each partition builds one compact sketch
+    per column (2^lg_config_k buckets; relative standard error about
+    1.04 / 2^(lg_config_k / 2), 0.8% at the default 14, so estimates stay
+    within 5%) and only the sketches are merged.  Values enter the sketch as
+    their 64-bit hash, so empty text counts as a value like any other.
     """
     columns = list(columns or df.columns)
-    agg = df.agg(*[F.approx_count_distinct(colref(c), rsd=rsd).alias(f"_a{i}") for i, c in enumerate(columns)])
+    estimates = []
+    for i, c in enumerate(columns):
+        value = colref(c)
+        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), lg_config_k)
+        estimates.append(F.hll_sketch_estimate(sketch).alias(f"_a{i}"))
+    agg = df.agg(*estimates)
     return rows_to_frame(
         agg,
         [

@@ -171,3 +171,14 @@ def test_recode_by_rules_table(spark):
     got = recode_by_rules(df, rules)
     assert got.columns == df.columns
     assert_same_rows(got.collect(), [("x", "none", None), ("y", None, "10+"), ("z", "1.9", None)])
+
+
+def test_approx_distinct_counts_empty_text_and_listing_columns(spark):
+    from tests.conftest import data_dir
+
+    df = spark.createDataFrame([("",), ("a",), (None,)], "s string")
+    assert profiling.approx_distinct_counts(df).first().n_distinct_approx == 2.0
+    raw = L.read_listings(spark, data_dir("sf0.01"))
+    exact = raw.agg(*[F.count_distinct(c).alias(c) for c in L.RAW_COLUMNS]).first().asDict()
+    for r in profiling.approx_distinct_counts(raw).collect():
+        assert abs(r.n_distinct_approx - exact[r.column_name]) <= 0.05 * exact[r.column_name]
