@@ -183,6 +183,26 @@ def summarize_categories(cleaned: DataFrame) -> DataFrame:
     return S.group_summary(cleaned, "category", "installs", "rating", "total_installs", "avg_rating")
 
 
+def rank_categories(summary: DataFrame) -> DataFrame:
+    """Category totals with their position by installs and by mean rating."""
+    ranked = R.with_positions(R.with_positions(summary, installs_order(), "installs_position"), rating_order(), "rating_position")
+    return ranked.select("category", "total_installs", "avg_rating", "installs_position", "rating_position")
+
+
+def top_rows(cleaned: DataFrame, by: str) -> DataFrame:
+    """The ``TOP_N`` cleaned rows by installs or by rating, with positions."""
+    order = top_installs_order() if by == "installs" else top_rating_order()
+    top = R.top_k(cleaned.select("app", "category", "rating", "installs"), TOP_N, order)
+    return top.select("position", "app", "category", "rating", "installs")
+
+
+def app_means(cleaned: DataFrame) -> DataFrame:
+    """Per app, the mean measure among the top rows by installs and by rating."""
+    return _app_means(top_rows(cleaned, "installs"), "installs").unionByName(
+        _app_means(top_rows(cleaned, "rating"), "rating")
+    )
+
+
 def category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category, total installs and unweighted mean rating of the cleaned listings."""
     return summarize_categories(L.cleaned_listings(spark, tables_dir))
@@ -202,25 +222,17 @@ def categories_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category totals with the category's position in both rankings."""
-    summary = category_summary(spark, tables_dir)
-    ranked = R.with_positions(R.with_positions(summary, installs_order(), "installs_position"), rating_order(), "rating_position")
-    return ranked.select("category", "total_installs", "avg_rating", "installs_position", "rating_position")
-
-
-def _projected(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.cleaned_listings(spark, tables_dir).select("app", "category", "rating", "installs")
+    return rank_categories(category_summary(spark, tables_dir))
 
 
 def top_by_installs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five cleaned rows with the most installs, ties broken by app, category, rating."""
-    top = R.top_k(_projected(spark, tables_dir), TOP_N, top_installs_order())
-    return top.select("position", "app", "category", "rating", "installs")
+    return top_rows(L.cleaned_listings(spark, tables_dir), "installs")
 
 
 def top_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five cleaned rows with the highest rating (no minimum review count)."""
-    top = R.top_k(_projected(spark, tables_dir), TOP_N, top_rating_order())
-    return top.select("position", "app", "category", "rating", "installs")
+    return top_rows(L.cleaned_listings(spark, tables_dir), "rating")
 
 
 def top_rated_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,9 +248,7 @@ def _app_means(top: DataFrame, measure: str) -> DataFrame:
 
 def top_app_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per app, the mean measure among the top five rows by installs and by rating (one bar per app)."""
-    return _app_means(top_by_installs(spark, tables_dir), "installs").unionByName(
-        _app_means(top_by_rating(spark, tables_dir), "rating")
-    )
+    return app_means(L.cleaned_listings(spark, tables_dir))
 
 
 def sample_prices(raw: DataFrame, n: int, seed: int) -> DataFrame:

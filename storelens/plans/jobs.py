@@ -125,3 +125,17 @@ def listing_clean_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     """The whole batch job over the raw listing table under ``tables_dir`` (see ``run_listing_clean_job``)."""
     out_dir = out_dir or output_root(spark, "listing_clean_job")
     return run_listing_clean_job(L.read_listings(spark, tables_dir), out_dir)
+
+
+def read_listing_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
+    """Read delivered listing CSV files: the header line of each file is skipped, fields map by position.
+
+    By default the eleven fields are read with the explicit all-text schema
+    (no inference pass, and every dirty value survives as text).  With
+    ``infer_types`` Spark infers column types from the data instead, costing
+    an extra scan.  Files are read whole (``multiLine``), so quoted fields may
+    hold line breaks; partition folders such as ``file_name=...`` become columns.
+    """
+    if infer_types:
+        return read_csv(spark, path)
+    return read_csv(spark, path, L.RAW_SCHEMA)

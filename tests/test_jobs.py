@@ -60,3 +60,29 @@ def test_quarantine_and_clean_rows_add_up(spark, scratch):
     rows_after = cleaning.dedup_audit(spark, tables).first().rows_after
     assert n_rejected + L.cleaned_listings(spark, tables).count() == rows_after
     assert rejected.filter(L.clean_reviews(F.col("reviews")).isNotNull()).count() == 0
+
+
+def test_listing_report_writes_every_report(spark, scratch):
+    from storelens.plans import analysis
+    from storelens.plans.report import listing_report
+
+    tables = data_dir("sf0.001")
+    written = listing_report(spark, tables, scratch)
+    assert {"raw_profile", "dedup_audit", "listings", "rating_histogram", "category_report", "price_sample"} <= set(written)
+    assert_same_rows(
+        spark.read.parquet(written["category_report"]).collect(), analysis.category_report(spark, tables).collect()
+    )
+    assert_same_rows(spark.read.parquet(written["top_by_rating"]).collect(), analysis.top_by_rating(spark, tables).collect())
+    assert spark.read.parquet(written["price_sample"]).count() == 10
+
+
+def test_cli_clean_reads_csv_files(spark, scratch):
+    from storelens import cli
+
+    lines = spark.read.parquet(f"{data_dir('sf0.001')}/listing_csv_lines.parquet")
+    lines.repartition("file_name").sortWithinPartitions("file_name", "line_no").select(
+        "file_name", F.col("line").alias("value")
+    ).write.partitionBy("file_name").text(f"{scratch}/files")
+    cli.main(["clean", "--raw", f"{scratch}/files", "--csv", "--out", f"{scratch}/out"])
+    parsed = jobs.listing_csv_ingest(spark, data_dir("sf0.001")).drop("file_name", "line_no")
+    assert_same_rows(spark.read.parquet(f"{scratch}/out/listings").collect(), L.clean_listings_frame(parsed).collect())
