@@ -84,3 +84,13 @@ def test_quarantine_filter_runs_before_the_dedup_shuffle(spark):
     tree = plan(df).split("\n\n")[0]
     # the tree is printed top-down: a Filter listed after the Exchange runs before it, next to the scan
     assert tree.index("Filter") > tree.index("Exchange")
+
+
+def test_dedup_aggregates_before_its_shuffle(spark):
+    """A row repeated very often is collapsed inside each map task before the shuffle."""
+    from storelens.operators.dedup import dedup_rows
+    from storelens.plans import listings as L
+
+    tree = plan(dedup_rows(L.read_listings(spark, data_dir("sf0.001")))).split("\n\n")[0]
+    below_exchange = tree[tree.index("Exchange"):]
+    assert "HashAggregate" in below_exchange

@@ -91,3 +91,28 @@ def test_category_totals_follow_the_table(spark, scratch):
     ingest.start_category_totals(spark, f"{root}/table", f"{root}/totals", f"{root}/ck_totals").awaitTermination()
     final = analysis.summarize_categories(_expected(spark, tables))
     assert_same_rows(spark.read.parquet(f"{root}/totals").collect(), final.collect())
+
+
+def test_pre_dedup_keeps_first_of_each_key_per_partition(spark):
+    rows = [(i % 3, f"k{i % 3}") for i in range(30)] + [(9, None)] * 4
+    df = spark.createDataFrame(rows, "v int, k string").repartition(4)
+    out = ingest.drop_repeats_within_partitions(df, "k")
+    per_partition = out.groupBy(F.spark_partition_id().alias("p"), "k").count()
+    assert per_partition.filter("count > 1").count() == 0
+    assert {r.k for r in out.collect()} == {"k0", "k1", "k2", None}
+
+
+def test_hot_row_stream_equals_batch(spark, scratch):
+    import datetime as dt
+
+    # Made-up delivery in which one listing line repeats as a third of all lines.
+    header = ",".join(L.RAW_COLUMNS)
+    hot = 'Hot App,TOOLS,4.5,3M,10,"1,000+",Free,0,Everyone,Tools,"May 1, 2018"'
+    body = [hot if i % 3 == 0 else f"App {i},TOOLS,4.{i % 10},{i}k,{i},{i}+,Free,0,Everyone,Tools,x" for i in range(3000)]
+    ts = dt.datetime(2020, 1, 1)
+    rows = [(i + 1, "f.csv", i + 1, ts, line) for i, line in enumerate([header] + body)]
+    spark.createDataFrame(rows, jobs.LINES_SCHEMA).repartition(6).write.parquet(f"{scratch}/landing/d000")
+    _run(spark, f"{scratch}/landing", f"{scratch}/out")
+    lines = spark.read.parquet(f"{scratch}/landing/d000")
+    expected = L.clean_listings_frame(jobs.parse_listing_lines(lines).drop("file_name", "line_no"))
+    assert_same_rows(spark.read.parquet(f"{scratch}/out/table").collect(), expected.collect())
