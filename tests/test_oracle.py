@@ -38,3 +38,15 @@ def test_matches_reference_sql(spark, dataset, query, sql):
 
 def test_every_sql_has_a_query():
     assert len(list(_pairs())) >= 35
+
+
+@pytest.mark.parametrize("query,sql", list(_pairs()))
+def test_matches_reference_sql_without_ansi(spark, query, sql):
+    tables = data_dir("odd")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        got = query(spark, tables).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert_same_rows(got, duck(tables).sql(sql).fetchall())
