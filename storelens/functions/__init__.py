@@ -13,6 +13,8 @@ from storelens.functions.numbers import (
     parse_number,
     parse_scaled,
     parse_whole,
+    round_significant,
+    round_significant_sql,
 )
 from storelens.functions.recode import fill_null, recode
 
@@ -27,4 +29,6 @@ __all__ = [
     "parse_scaled",
     "parse_whole",
     "recode",
+    "round_significant",
+    "round_significant_sql",
 ]

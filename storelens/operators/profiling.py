@@ -84,6 +84,11 @@ def duplicate_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Da
     return flagged.filter("dup").select("column_name")
 
 
+def _percent(part, whole):
+    """100 * part / whole in double arithmetic, multiplying first; null when whole is 0."""
+    return F.try_divide(part.cast("double") * F.lit(100.0), whole.cast("double"))
+
+
 def _missing_agg(df: DataFrame, columns: list[str]) -> DataFrame:
     types = {f.name: f.dataType for f in df.schema.fields}
     return df.agg(
@@ -124,7 +129,7 @@ def missing_report(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
             F.struct(
                 F.lit(c).alias("column_name"),
                 F.col(f"_m{i}").alias("n_missing"),
-                (F.try_divide(F.col(f"_m{i}"), F.col("_n")) * F.lit(100.0)).alias("pct_missing"),
+                _percent(F.col(f"_m{i}"), F.col("_n")).alias("pct_missing"),
             )
             for i, c in enumerate(columns)
         ],
@@ -161,7 +166,7 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
                 (F.col(f"_d{i}") < n).alias("has_duplicates"),
                 F.col(f"_m{i}").alias("n_missing"),
                 (n - F.col(f"_m{i}")).alias("n_present"),
-                F.coalesce(F.try_divide(F.col(f"_m{i}"), n) * F.lit(100.0), F.lit(0.0)).alias("pct_missing"),
+                F.coalesce(_percent(F.col(f"_m{i}"), n), F.lit(0.0)).alias("pct_missing"),
             )
             for i, c in enumerate(columns)
         ],

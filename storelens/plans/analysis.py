@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from storelens.operators import ranking as R
 from storelens.operators import stats as S
 from storelens.operators.dedup import dedup_rows
+from storelens.functions import round_significant, round_significant_sql
 from storelens.plans import listings as L
 from storelens.plans.cleaning import CLEANED_CTE_SQL
 
@@ -97,7 +98,7 @@ def _corr_sql(a: str, b: str) -> str:
         f"SELECT '{a}' AS col_a, '{b}' AS col_b, CASE WHEN count(*) FILTER (WHERE {both}) >= 2 "
         f"AND min({a}) FILTER (WHERE {both}) < max({a}) FILTER (WHERE {both}) "
         f"AND min({b}) FILTER (WHERE {both}) < max({b}) FILTER (WHERE {both}) "
-        f"THEN greatest(-1.0, least(1.0, corr({a}::DOUBLE, {b}::DOUBLE))) END AS r FROM cleaned"
+        f"THEN {round_significant_sql(f"greatest(-1.0, least(1.0, corr({a}::DOUBLE, {b}::DOUBLE)))", L.REPORT_DIGITS)} END AS r FROM cleaned"
     )
 
 
@@ -105,9 +106,9 @@ CORRELATION_MATRIX_SQL = CLEANED_CTE_SQL + "\nUNION ALL\n".join(
     _corr_sql(a, b) for a in CORRELATED_COLUMNS for b in CORRELATED_COLUMNS
 )
 
-_SUMMARY_CTE_SQL = CLEANED_CTE_SQL + """,
+_SUMMARY_CTE_SQL = CLEANED_CTE_SQL + f""",
 summary AS (
-  SELECT category, CAST(sum(installs) AS BIGINT) AS total_installs, avg(rating) AS avg_rating
+  SELECT category, CAST(sum(installs) AS BIGINT) AS total_installs, {round_significant_sql("avg(rating)", L.REPORT_DIGITS)} AS avg_rating
   FROM cleaned GROUP BY category
 )
 """
@@ -143,10 +144,10 @@ top_rating AS (
 TOP_BY_INSTALLS_SQL = _TOP_CTE_SQL + "SELECT * FROM top_installs"
 TOP_BY_RATING_SQL = _TOP_CTE_SQL + "SELECT * FROM top_rating"
 TOP_RATED_CATEGORIES_SQL = _TOP_CTE_SQL + "SELECT position, app, rating, category FROM top_rating"
-TOP_APP_MEANS_SQL = _TOP_CTE_SQL + """
-SELECT 'installs' AS measure, app, avg(installs::DOUBLE) AS mean_value FROM top_installs GROUP BY app
+TOP_APP_MEANS_SQL = _TOP_CTE_SQL + f"""
+SELECT 'installs' AS measure, app, {round_significant_sql("avg(installs::DOUBLE)", L.REPORT_DIGITS)} AS mean_value FROM top_installs GROUP BY app
 UNION ALL
-SELECT 'rating' AS measure, app, avg(rating) AS mean_value FROM top_rating GROUP BY app
+SELECT 'rating' AS measure, app, {round_significant_sql("avg(rating)", L.REPORT_DIGITS)} AS mean_value FROM top_rating GROUP BY app
 """
 
 # ---------------------------------------------------------------- reports
@@ -175,12 +176,14 @@ def rating_histogram_include_lowest(spark: SparkSession, tables_dir: str) -> Dat
 
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson matrix of rating, reviews and size, each pair over its pairwise-complete rows."""
-    return S.correlation_matrix(L.cleaned_listings(spark, tables_dir), CORRELATED_COLUMNS)
+    matrix = S.correlation_matrix(L.cleaned_listings(spark, tables_dir), CORRELATED_COLUMNS)
+    return matrix.withColumn("r", round_significant("r", L.REPORT_DIGITS))
 
 
 def summarize_categories(cleaned: DataFrame) -> DataFrame:
     """(category, total_installs, avg_rating) per category value, null category one group."""
-    return S.group_summary(cleaned, "category", "installs", "rating", "total_installs", "avg_rating")
+    summary = S.group_summary(cleaned, "category", "installs", "rating", "total_installs", "avg_rating")
+    return summary.withColumn("avg_rating", round_significant("avg_rating", L.REPORT_DIGITS))
 
 
 def rank_categories(summary: DataFrame) -> DataFrame:
@@ -241,7 +244,8 @@ def top_rated_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _app_means(top: DataFrame, measure: str) -> DataFrame:
-    return top.groupBy("app").agg(F.avg(F.col(measure).cast("double")).alias("mean_value")).select(
+    mean = round_significant(F.avg(F.col(measure).cast("double")), L.REPORT_DIGITS)
+    return top.groupBy("app").agg(mean.alias("mean_value")).select(
         F.lit(measure).alias("measure"), "app", "mean_value"
     )
 

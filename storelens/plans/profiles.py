@@ -7,9 +7,11 @@ Each ``*_SQL`` constant states the same result in plain SQL over a view named
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storelens.operators import profiling as P
 from storelens.operators.ranking import preview
+from storelens.functions import round_significant, round_significant_sql
 from storelens.plans import listings as L
 from storelens.plans.cleaning import CLEANED_CTE_SQL
 
@@ -46,7 +48,7 @@ MISSING_COUNTS_SQL = _union(
     ]
 )
 MISSING_REPORT_SQL = f"""
-SELECT column_name, n_missing, 100.0 * n_missing / (n_missing + n_present) AS pct_missing
+SELECT column_name, n_missing, n_missing::DOUBLE * 100.0 / (n_missing + n_present)::DOUBLE AS pct_missing
 FROM ({MISSING_COUNTS_SQL}) WHERE n_missing > 0
 """
 RAW_PROFILE_JOB_SQL = _union(
@@ -55,15 +57,15 @@ RAW_PROFILE_JOB_SQL = _union(
        CAST({_distinct_sql(c)} AS BIGINT) AS n_distinct, {_distinct_sql(c)} < count(*) AS has_duplicates,
        CAST(count(*) FILTER (WHERE {c} IS NULL OR length({c}) = 0) AS BIGINT) AS n_missing,
        CAST(count(*) FILTER (WHERE NOT ({c} IS NULL OR length({c}) = 0)) AS BIGINT) AS n_present,
-       coalesce(100.0 * count(*) FILTER (WHERE {c} IS NULL OR length({c}) = 0) / nullif(count(*), 0), 0.0) AS pct_missing
+       coalesce((count(*) FILTER (WHERE {c} IS NULL OR length({c}) = 0))::DOUBLE * 100.0 / nullif(count(*), 0)::DOUBLE, 0.0) AS pct_missing
 FROM app_listings"""
         for i, c in enumerate(L.RAW_COLUMNS)
     ]
 )
 DESCRIBE_NUMERIC_SQL = CLEANED_CTE_SQL + _union(
     [
-        f"SELECT '{c}' AS column_name, CAST(count({c}) AS BIGINT) AS n, avg({c}::DOUBLE) AS mean, "
-        f"CASE WHEN count({c}) >= 2 THEN stddev_samp({c}::DOUBLE) END AS stddev, "
+        f"SELECT '{c}' AS column_name, CAST(count({c}) AS BIGINT) AS n, {round_significant_sql(f"avg({c}::DOUBLE)", L.REPORT_DIGITS)} AS mean, "
+        f"CASE WHEN count({c}) >= 2 THEN {round_significant_sql(f"stddev_samp({c}::DOUBLE)", L.REPORT_DIGITS)} END AS stddev, "
         f"min({c}::DOUBLE) AS min, max({c}::DOUBLE) AS max FROM cleaned"
         for c in L.NUMERIC_COLUMNS
     ]
@@ -125,7 +127,10 @@ def raw_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, sample stddev, min and max of the five numeric cleaned columns."""
-    return P.describe_numeric(L.cleaned_listings(spark, tables_dir), L.NUMERIC_COLUMNS)
+    described = P.describe_numeric(L.cleaned_listings(spark, tables_dir), L.NUMERIC_COLUMNS)
+    return described.withColumns(
+        {c: round_significant(c, L.REPORT_DIGITS) for c in ("mean", "stddev")}
+    )
 
 
 def clean_missing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
