@@ -56,7 +56,24 @@ def run_listing_report(raw: DataFrame, out_dir: str) -> dict[str, str]:
     return written
 
 
-def listing_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> dict[str, str]:
-    """``run_listing_report`` over the raw listing table under ``tables_dir``."""
+def written_tables(spark: SparkSession, written: dict[str, str]) -> DataFrame:
+    """(table_name, n_rows) of every written table, counted from the files (one small job)."""
+    counts = [
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
+        for name, path in written.items()
+    ]
+    out = counts[0]
+    for more in counts[1:]:
+        out = out.unionByName(more)
+    return out
+
+
+def listing_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the whole analysis over the raw listing table under ``tables_dir``.
+
+    Returns one row per written table with its row count; the tables
+    themselves are under ``out_dir`` (by default a folder of the shared
+    checkpoint location).
+    """
     out_dir = out_dir or output_root(spark, "listing_report")
-    return run_listing_report(L.read_listings(spark, tables_dir), out_dir)
+    return written_tables(spark, run_listing_report(L.read_listings(spark, tables_dir), out_dir))

@@ -64,10 +64,12 @@ def test_quarantine_and_clean_rows_add_up(spark, scratch):
 
 def test_listing_report_writes_every_report(spark, scratch):
     from storelens.plans import analysis
-    from storelens.plans.report import listing_report
+    from storelens.plans.report import listing_report, run_listing_report
 
     tables = data_dir("sf0.001")
-    written = listing_report(spark, tables, scratch)
+    counts = {r.table_name: r.n_rows for r in listing_report(spark, tables, scratch).collect()}
+    assert counts["listings"] == L.cleaned_listings(spark, tables).count() and counts["rating_histogram"] == 8
+    written = run_listing_report(L.read_listings(spark, tables), scratch)
     assert {"raw_profile", "dedup_audit", "listings", "rating_histogram", "category_report", "price_sample"} <= set(written)
     assert_same_rows(
         spark.read.parquet(written["category_report"]).collect(), analysis.category_report(spark, tables).collect()
