@@ -7,7 +7,6 @@ Each ``*_SQL`` constant states the same result in plain SQL over a view named
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storelens.operators import profiling as P
 from storelens.operators.ranking import preview

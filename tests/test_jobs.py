@@ -88,3 +88,10 @@ def test_cli_clean_reads_csv_files(spark, scratch):
     cli.main(["clean", "--raw", f"{scratch}/files", "--csv", "--out", f"{scratch}/out"])
     parsed = jobs.listing_csv_ingest(spark, data_dir("sf0.001")).drop("file_name", "line_no")
     assert_same_rows(spark.read.parquet(f"{scratch}/out/listings").collect(), L.clean_listings_frame(parsed).collect())
+
+
+def test_clean_job_on_empty_table(spark, scratch):
+    out = jobs.run_listing_clean_job(spark.createDataFrame([], L.RAW_SCHEMA), scratch)
+    assert out.count() == 0
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/dedup_audit").collect()] == [(0, 0, 0)]
+    assert spark.read.parquet(f"{scratch}/raw_profile").count() == 11
