@@ -53,3 +53,24 @@ def test_awkward_lines(spark):
     expected = brute_force([("f.csv", i + 1, line) for i, line in enumerate(lines)])
     assert_same_rows(got, expected)
     assert len(got) == 7
+
+
+def test_read_listing_csv_with_and_without_inference(spark, scratch):
+    # Made-up CSV file: a title-case header and two listings.
+    text = (
+        "App,Category,Rating,Size,Reviews,Installs,Type,Price,Content Rating,Genre,Last Updated\n"
+        '"A, the app",TOOLS,4.5,3M,10,"1,000+",Free,0,Everyone,Tools,"May 1, 2018"\n'
+        "B,GAMES,3.0,1k,7,10+,Paid,$1.99,Teen ,Arcade,x\n"
+    )
+    import os
+
+    os.makedirs(f"{scratch}/f")
+    with open(f"{scratch}/f/part.csv", "w", encoding="utf-8") as fh:
+        fh.write(text)
+    typed = jobs.read_listing_csv(spark, f"{scratch}/f")
+    assert typed.schema == L.RAW_SCHEMA
+    assert [tuple(r) for r in typed.orderBy("app").collect()][1] == (
+        "B", "GAMES", "3.0", "1k", "7", "10+", "Paid", "$1.99", "Teen ", "Arcade", "x"
+    )
+    inferred = jobs.read_listing_csv(spark, f"{scratch}/f", infer_types=True)
+    assert dict(inferred.dtypes)["Rating"] == "double" and inferred.count() == 2
