@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from storelens.functions.missing import is_missing
-from storelens.operators._util import colref, require_comparable, rows_to_frame
+from storelens.operators._util import AggregateReport, colref, require_comparable, rows_to_frame
 
 SCHEMA_REPORT_SCHEMA = StructType(
     [
@@ -97,6 +97,31 @@ def _missing_agg(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
+def missing_counts_report(df: DataFrame, columns: Sequence[str] | None = None, tag: str = "mc") -> AggregateReport:
+    """``missing_counts`` as an aggregate report, to be fused with others over the same table."""
+    columns = list(columns or df.columns)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    n = f"_{tag}_n"
+    aggs = (F.count(F.lit(1)).alias(n),) + tuple(
+        F.count_if(is_missing(colref(c), types[c])).alias(f"_{tag}_m{i}") for i, c in enumerate(columns)
+    )
+
+    def rows(agg: DataFrame) -> DataFrame:
+        return rows_to_frame(
+            agg,
+            [
+                F.struct(
+                    F.lit(c).alias("column_name"),
+                    F.col(f"_{tag}_m{i}").alias("n_missing"),
+                    (F.col(n) - F.col(f"_{tag}_m{i}")).alias("n_present"),
+                )
+                for i, c in enumerate(columns)
+            ],
+        )
+
+    return AggregateReport(aggs, rows)
+
+
 def missing_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Missing and present values per column: (column_name, n_missing, n_present).
 
@@ -104,19 +129,7 @@ def missing_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     strings, null or NaN for integer, double and float columns, null otherwise.
     One scan, no shuffle beyond merging one partial row per partition.
     """
-    columns = list(columns or df.columns)
-    agg = _missing_agg(df, columns)
-    return rows_to_frame(
-        agg,
-        [
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"_m{i}").alias("n_missing"),
-                (F.col("_n") - F.col(f"_m{i}")).alias("n_present"),
-            )
-            for i, c in enumerate(columns)
-        ],
-    )
+    return missing_counts_report(df, columns).run(df)
 
 
 def missing_report(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -173,6 +186,38 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     )
 
 
+def describe_report(columns: Sequence[str], tag: str = "dn") -> AggregateReport:
+    """``describe_numeric`` as an aggregate report, to be fused with others over the same table."""
+    aggs = []
+    for i, c in enumerate(columns):
+        v = colref(c).cast("double")
+        aggs += [
+            F.count(v).alias(f"_{tag}_n{i}"),
+            F.avg(v).alias(f"_{tag}_a{i}"),
+            F.stddev_samp(v).alias(f"_{tag}_s{i}"),
+            F.min(v).alias(f"_{tag}_lo{i}"),
+            F.max(v).alias(f"_{tag}_hi{i}"),
+        ]
+
+    def rows(agg: DataFrame) -> DataFrame:
+        return rows_to_frame(
+            agg,
+            [
+                F.struct(
+                    F.lit(c).alias("column_name"),
+                    F.col(f"_{tag}_n{i}").alias("n"),
+                    F.col(f"_{tag}_a{i}").alias("mean"),
+                    F.when(F.col(f"_{tag}_n{i}") >= 2, F.col(f"_{tag}_s{i}")).alias("stddev"),
+                    F.col(f"_{tag}_lo{i}").alias("min"),
+                    F.col(f"_{tag}_hi{i}").alias("max"),
+                )
+                for i, c in enumerate(columns)
+            ],
+        )
+
+    return AggregateReport(tuple(aggs), rows)
+
+
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Typed summary statistics per column, values read as doubles.
 
@@ -180,31 +225,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     n - 1, null below two values), min, max.  Unlike ``DataFrame.describe``,
     the result keeps numeric types.  One aggregate, one scan.
     """
-    aggs = []
-    for i, c in enumerate(columns):
-        v = colref(c).cast("double")
-        aggs += [
-            F.count(v).alias(f"_n{i}"),
-            F.avg(v).alias(f"_a{i}"),
-            F.stddev_samp(v).alias(f"_s{i}"),
-            F.min(v).alias(f"_lo{i}"),
-            F.max(v).alias(f"_hi{i}"),
-        ]
-    agg = df.agg(*aggs)
-    return rows_to_frame(
-        agg,
-        [
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"_n{i}").alias("n"),
-                F.col(f"_a{i}").alias("mean"),
-                F.when(F.col(f"_n{i}") >= 2, F.col(f"_s{i}")).alias("stddev"),
-                F.col(f"_lo{i}").alias("min"),
-                F.col(f"_hi{i}").alias("max"),
-            )
-            for i, c in enumerate(columns)
-        ],
-    )
+    return describe_report(columns).run(df)
 
 
 def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None, lg_config_k: int = 14) -> DataFrame:

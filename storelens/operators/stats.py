@@ -8,7 +8,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.operators._util import colref, rows_to_frame
+from storelens.operators._util import AggregateReport, colref, rows_to_frame
 
 
 def bucket_of(c: Column, edges: Sequence[float], include_lowest: bool = False) -> Column:
@@ -47,6 +47,31 @@ def bucketize(
     )
 
 
+def histogram_report(
+    column: str, edges: Sequence[float], labels: Sequence[str], include_lowest: bool = False, tag: str = "hg"
+) -> AggregateReport:
+    """``histogram`` as an aggregate report, to be fused with others over the same table."""
+    if len(labels) != len(edges) - 1:
+        raise ValueError("need one label per bin: len(labels) == len(edges) - 1")
+    b = f"_{tag}_b"
+    aggs = tuple(F.count_if(F.col(b) == F.lit(i)).alias(f"_{tag}_n{i}") for i in range(1, len(edges)))
+
+    def rows(agg: DataFrame) -> DataFrame:
+        return rows_to_frame(
+            agg,
+            [
+                F.struct(
+                    F.lit(i).cast("int").alias("bucket"),
+                    F.lit(labels[i - 1]).alias("label"),
+                    F.col(f"_{tag}_n{i}").alias("n"),
+                )
+                for i in range(1, len(edges))
+            ],
+        )
+
+    return AggregateReport(aggs, rows, {b: bucket_of(colref(column), edges, include_lowest)})
+
+
 def histogram(
     df: DataFrame, column: str, edges: Sequence[float], labels: Sequence[str], include_lowest: bool = False
 ) -> DataFrame:
@@ -55,73 +80,70 @@ def histogram(
     One scan and one aggregate with a counter per bin; no shuffle of rows and
     nothing collected to the driver, whatever the input size.
     """
-    if len(labels) != len(edges) - 1:
-        raise ValueError("need one label per bin: len(labels) == len(edges) - 1")
-    binned = df.select(bucket_of(colref(column), edges, include_lowest).alias("_b"))
-    agg = binned.agg(*[F.count_if(F.col("_b") == F.lit(i)).alias(f"_n{i}") for i in range(1, len(edges))])
-    return rows_to_frame(
-        agg,
-        [
-            F.struct(F.lit(i).cast("int").alias("bucket"), F.lit(labels[i - 1]).alias("label"), F.col(f"_n{i}").alias("n"))
-            for i in range(1, len(edges))
-        ],
-    )
+    return histogram_report(column, edges, labels, include_lowest).run(df)
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson correlation of every ordered pair of ``columns``: (col_a, col_b, r).
-
-    Each pair uses only the rows where both values are present.  r is null
-    when fewer than two such rows exist or when either column is constant over
-    them (checked with min < max, which is exact, rather than a variance that
-    rounding may leave slightly above zero).  The coefficient comes from the
-    distributed co-moments ``regr_sxy``/``regr_sxx``/``regr_syy``, is clipped
-    to [-1, 1] and mirrored, so the matrix is symmetric with 1.0 on a defined
-    diagonal.  One scan and one aggregate; no column is collected.
-    """
+def correlation_report(columns: Sequence[str], tag: str = "cm") -> AggregateReport:
+    """``correlation_matrix`` as an aggregate report, to be fused with others over the same table."""
     cols = {c: colref(c).cast("double") for c in columns}
+
+    def a(name: str) -> str:
+        return f"_{tag}{name}"
+
     aggs = []
-    for i, a in enumerate(columns):
-        x = cols[a]
-        aggs += [F.count(x).alias(f"_n{i}"), F.min(x).alias(f"_lo{i}"), F.max(x).alias(f"_hi{i}")]
-    pairs = list(combinations(range(len(columns)), 2))
-    for i, j in pairs:
+    for i, c in enumerate(columns):
+        x = cols[c]
+        aggs += [F.count(x).alias(a(f"_n{i}")), F.min(x).alias(a(f"_lo{i}")), F.max(x).alias(a(f"_hi{i}"))]
+    for i, j in combinations(range(len(columns)), 2):
         x, y = cols[columns[i]], cols[columns[j]]
         both = x.isNotNull() & y.isNotNull()
         aggs += [
-            F.count_if(both).alias(f"_n{i}_{j}"),
-            F.min(F.when(both, x)).alias(f"_xlo{i}_{j}"),
-            F.max(F.when(both, x)).alias(f"_xhi{i}_{j}"),
-            F.min(F.when(both, y)).alias(f"_ylo{i}_{j}"),
-            F.max(F.when(both, y)).alias(f"_yhi{i}_{j}"),
-            F.regr_sxy(y, x).alias(f"_sxy{i}_{j}"),
-            F.regr_sxx(y, x).alias(f"_sxx{i}_{j}"),
-            F.regr_syy(y, x).alias(f"_syy{i}_{j}"),
+            F.count_if(both).alias(a(f"_n{i}_{j}")),
+            F.min(F.when(both, x)).alias(a(f"_xlo{i}_{j}")),
+            F.max(F.when(both, x)).alias(a(f"_xhi{i}_{j}")),
+            F.min(F.when(both, y)).alias(a(f"_ylo{i}_{j}")),
+            F.max(F.when(both, y)).alias(a(f"_yhi{i}_{j}")),
+            F.regr_sxy(y, x).alias(a(f"_sxy{i}_{j}")),
+            F.regr_sxx(y, x).alias(a(f"_sxx{i}_{j}")),
+            F.regr_syy(y, x).alias(a(f"_syy{i}_{j}")),
         ]
-    agg = df.agg(*aggs)
 
     def diagonal(i: int) -> Column:
-        defined = (F.col(f"_n{i}") >= 2) & (F.col(f"_lo{i}") < F.col(f"_hi{i}"))
+        defined = (F.col(a(f"_n{i}")) >= 2) & (F.col(a(f"_lo{i}")) < F.col(a(f"_hi{i}")))
         return F.when(defined, F.lit(1.0))
 
     def off_diagonal(i: int, j: int) -> Column:
         defined = (
-            (F.col(f"_n{i}_{j}") >= 2)
-            & (F.col(f"_xlo{i}_{j}") < F.col(f"_xhi{i}_{j}"))
-            & (F.col(f"_ylo{i}_{j}") < F.col(f"_yhi{i}_{j}"))
+            (F.col(a(f"_n{i}_{j}")) >= 2)
+            & (F.col(a(f"_xlo{i}_{j}")) < F.col(a(f"_xhi{i}_{j}")))
+            & (F.col(a(f"_ylo{i}_{j}")) < F.col(a(f"_yhi{i}_{j}")))
         )
-        r = F.try_divide(F.col(f"_sxy{i}_{j}"), F.sqrt(F.col(f"_sxx{i}_{j}") * F.col(f"_syy{i}_{j}")))
+        r = F.try_divide(F.col(a(f"_sxy{i}_{j}")), F.sqrt(F.col(a(f"_sxx{i}_{j}")) * F.col(a(f"_syy{i}_{j}"))))
         return F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
-    structs = []
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            if i == j:
-                r = diagonal(i)
-            else:
-                r = off_diagonal(min(i, j), max(i, j))
-            structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.cast("double").alias("r")))
-    return rows_to_frame(agg, structs)
+    def rows(agg: DataFrame) -> DataFrame:
+        structs = []
+        for i, x in enumerate(columns):
+            for j, y in enumerate(columns):
+                r = diagonal(i) if i == j else off_diagonal(min(i, j), max(i, j))
+                structs.append(F.struct(F.lit(x).alias("col_a"), F.lit(y).alias("col_b"), r.cast("double").alias("r")))
+        return rows_to_frame(agg, structs)
+
+    return AggregateReport(tuple(aggs), rows)
+
+
+def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pearson correlation of every ordered pair of ``columns``: (col_a, col_b, r).
+
+    Each pair uses only the rows where both values are present.  r is null
+    when fewer than two such rows exist or when either column is constant over
+    them (checked with min < max, which is exact, rather than a variance that
+    rounding may leave slightly above zero).  The coefficient comes from the
+    distributed co-moments ``regr_sxy``/``regr_sxx``/``regr_syy``, is clipped
+    to [-1, 1] and mirrored, so the matrix is symmetric with 1.0 on a defined
+    diagonal.  One scan and one aggregate; no column is collected.
+    """
+    return correlation_report(columns).run(df)
 
 
 def group_summary(df: DataFrame, key: str, sum_column: str, mean_column: str,

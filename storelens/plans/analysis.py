@@ -176,7 +176,11 @@ def rating_histogram_include_lowest(spark: SparkSession, tables_dir: str) -> Dat
 
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson matrix of rating, reviews and size, each pair over its pairwise-complete rows."""
-    matrix = S.correlation_matrix(L.cleaned_listings(spark, tables_dir), CORRELATED_COLUMNS)
+    return round_correlations(S.correlation_matrix(L.cleaned_listings(spark, tables_dir), CORRELATED_COLUMNS))
+
+
+def round_correlations(matrix: DataFrame) -> DataFrame:
+    """Report form of a correlation matrix: r to ``REPORT_DIGITS`` significant digits."""
     return matrix.withColumn("r", round_significant("r", L.REPORT_DIGITS))
 
 

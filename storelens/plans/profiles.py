@@ -124,12 +124,14 @@ def raw_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.column_profile(L.read_listings(spark, tables_dir))
 
 
+def round_description(described: DataFrame) -> DataFrame:
+    """Report form of ``describe_numeric``: mean and stddev to ``REPORT_DIGITS`` significant digits."""
+    return described.withColumns({c: round_significant(c, L.REPORT_DIGITS) for c in ("mean", "stddev")})
+
+
 def describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, sample stddev, min and max of the five numeric cleaned columns."""
-    described = P.describe_numeric(L.cleaned_listings(spark, tables_dir), L.NUMERIC_COLUMNS)
-    return described.withColumns(
-        {c: round_significant(c, L.REPORT_DIGITS) for c in ("mean", "stddev")}
-    )
+    return round_description(P.describe_numeric(L.cleaned_listings(spark, tables_dir), L.NUMERIC_COLUMNS))
 
 
 def clean_missing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

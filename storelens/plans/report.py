@@ -3,8 +3,9 @@
 A naive script repeats the scan and the dedup shuffle for every report it
 prints.  Here the raw table is scanned for its profile, deduplicated and
 cleaned once into a written table (which also cuts the lineage, so a lost
-executor never re-runs the dedup for a later report), and every report is
-a small aggregate over that table, written as its own table.
+executor never re-runs the dedup for a later report).  The reports that are
+global aggregates share one fused aggregate, a single scan of that table;
+the grouped and top-k reports read only the columns they need.
 """
 
 from __future__ import annotations
@@ -14,43 +15,72 @@ from pyspark.sql import functions as F
 
 from storelens.operators import profiling as P
 from storelens.operators import stats as S
+from storelens.operators import AggregateReport, fused_aggregate
 from storelens.plans import analysis as A
 from storelens.plans import listings as L
 from storelens.plans.jobs import run_listing_clean_job
+from storelens.plans.profiles import round_description
 from storelens.session import output_root
 from storelens.sources.files import write_table
 
 
+def _price_sample(cleaned: DataFrame, seed: int) -> DataFrame:
+    key = F.xxhash64(F.lit(seed), *[x for c in L.RAW_COLUMNS for x in (F.col(c), F.col(c).isNull())])
+    return cleaned.withColumn("_k", key).orderBy("_k").limit(A.SAMPLE_SIZE).select("price")
+
+
+def fused_reports(cleaned: DataFrame) -> dict[str, AggregateReport]:
+    """The reports that are one global aggregate each; computed together in one scan."""
+    return {
+        "describe_numeric": P.describe_report(L.NUMERIC_COLUMNS),
+        "clean_missing_counts": P.missing_counts_report(cleaned),
+        "rating_histogram": S.histogram_report("rating", L.RATING_EDGES, L.RATING_LABELS),
+        "correlation_matrix": S.correlation_report(A.CORRELATED_COLUMNS),
+    }
+
+
+# Report form of the fused reports (floating values rounded as in the single reports).
+FINISH = {"describe_numeric": round_description, "correlation_matrix": A.round_correlations}
+
+
 def listing_reports(cleaned: DataFrame, seed: int = A.SAMPLE_SEED) -> dict[str, DataFrame]:
-    """Every report over an already cleaned listing table, by name (all lazy)."""
-    summary = A.summarize_categories(cleaned)
+    """Every report over an already cleaned listing table, by name (all lazy, each its own scan)."""
+    reports = {name: FINISH.get(name, lambda d: d)(part.run(cleaned)) for name, part in fused_reports(cleaned).items()}
+    reports.update(_grouped_reports(cleaned, seed))
+    return reports
+
+
+def _grouped_reports(cleaned: DataFrame, seed: int) -> dict[str, DataFrame]:
     return {
-        "describe_numeric": P.describe_numeric(cleaned, L.NUMERIC_COLUMNS),
-        "clean_missing_counts": P.missing_counts(cleaned),
-        "rating_histogram": S.histogram(cleaned, "rating", L.RATING_EDGES, L.RATING_LABELS),
-        "correlation_matrix": S.correlation_matrix(cleaned, A.CORRELATED_COLUMNS),
-        "category_report": A.rank_categories(summary),
+        "category_report": A.rank_categories(A.summarize_categories(cleaned)),
         "top_by_installs": A.top_rows(cleaned, "installs"),
         "top_by_rating": A.top_rows(cleaned, "rating"),
         "top_app_means": A.app_means(cleaned),
-        "price_sample": cleaned.withColumn("_k", F.xxhash64(F.lit(seed), *[F.col(c) for c in L.RAW_COLUMNS]))
-        .orderBy("_k")
-        .limit(A.SAMPLE_SIZE)
-        .select("price"),
+        "price_sample": _price_sample(cleaned, seed),
     }
 
 
-def run_listing_report(raw: DataFrame, out_dir: str) -> dict[str, str]:
+def run_listing_report(raw: DataFrame, out_dir: str, seed: int = A.SAMPLE_SEED) -> dict[str, str]:
     """Run the full analysis of a raw listing table; return the folder of every written table.
 
-    Writes raw_profile, dedup_audit and listings (see ``run_listing_clean_job``)
-    and one table per report of ``listing_reports``, each replaced on rerun.
+    Writes raw_profile, dedup_audit and listings (see ``run_listing_clean_job``),
+    then reads the cleaned table back.  The four global-aggregate reports are
+    computed in one fused aggregate (one scan of the cleaned table), written
+    as a one-row table and split into their reports; the category report, the
+    top-k lists and the price sample take one column-pruned scan each.  Every
+    output is replaced on rerun.
     """
     spark = raw.sparkSession
     run_listing_clean_job(raw, out_dir)
     cleaned = spark.read.schema(L.CLEAN_SCHEMA).parquet(f"{out_dir}/listings")
     written = {name: f"{out_dir}/{name}" for name in ("raw_profile", "dedup_audit", "listings")}
-    for name, report in listing_reports(cleaned).items():
+
+    parts = fused_reports(cleaned)
+    write_table(fused_aggregate(cleaned, parts), f"{out_dir}/aggregates")
+    aggregates = spark.read.parquet(f"{out_dir}/aggregates")
+    reports = {name: FINISH.get(name, lambda d: d)(part.rows(aggregates)) for name, part in parts.items()}
+    reports.update(_grouped_reports(cleaned, seed))
+    for name, report in reports.items():
         write_table(report.coalesce(1), f"{out_dir}/{name}")
         written[name] = f"{out_dir}/{name}"
     return written

@@ -95,3 +95,20 @@ def test_clean_job_on_empty_table(spark, scratch):
     assert out.count() == 0
     assert [tuple(r) for r in spark.read.parquet(f"{scratch}/dedup_audit").collect()] == [(0, 0, 0)]
     assert spark.read.parquet(f"{scratch}/raw_profile").count() == 11
+
+
+def test_fused_reports_equal_single_reports(spark, scratch):
+    from storelens.plans import analysis, profiles
+    from storelens.plans.report import run_listing_report
+
+    tables = data_dir("odd")
+    written = run_listing_report(L.read_listings(spark, tables), scratch)
+    for name, single in (
+        ("describe_numeric", profiles.describe_numeric),
+        ("clean_missing_counts", profiles.clean_missing_counts),
+        ("rating_histogram", analysis.rating_histogram),
+        ("correlation_matrix", analysis.correlation_matrix),
+        ("category_report", analysis.category_report),
+        ("top_app_means", analysis.top_app_means),
+    ):
+        assert_same_rows(spark.read.parquet(written[name]).collect(), single(spark, tables).collect())

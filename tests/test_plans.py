@@ -94,3 +94,14 @@ def test_dedup_aggregates_before_its_shuffle(spark):
     tree = plan(dedup_rows(L.read_listings(spark, data_dir("sf0.001")))).split("\n\n")[0]
     below_exchange = tree[tree.index("Exchange"):]
     assert "HashAggregate" in below_exchange
+
+
+def test_fused_aggregate_scans_once(spark):
+    from storelens.operators import fused_aggregate
+    from storelens.plans import listings as L
+    from storelens.plans.report import fused_reports
+
+    raw = L.read_listings(spark, data_dir("sf0.001"))
+    cleaned = L.clean_rows(raw)
+    text = plan(fused_aggregate(cleaned, fused_reports(cleaned)))
+    assert scans(text) == 1 and "hashpartitioning" not in text
