@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators import profiling as P
+from storelens.operators import ranking as R
 from storelens.operators import stats as S
 from storelens.operators import AggregateReport, fused_aggregate
 from storelens.plans import analysis as A
@@ -25,8 +26,9 @@ from storelens.sources.files import write_table
 
 
 def _price_sample(cleaned: DataFrame, seed: int) -> DataFrame:
-    key = F.xxhash64(F.lit(seed), *[x for c in L.RAW_COLUMNS for x in (F.col(c), F.col(c).isNull())])
-    return cleaned.withColumn("_k", key).orderBy("_k").limit(A.SAMPLE_SIZE).select("price")
+    key = R.sample_key(seed, L.RAW_COLUMNS)
+    tie_break = [F.col(c).asc_nulls_last() for c in L.RAW_COLUMNS]
+    return R.sample_rows(cleaned, A.SAMPLE_SIZE, key, tie_break).select("price")
 
 
 def fused_reports(cleaned: DataFrame) -> dict[str, AggregateReport]:
