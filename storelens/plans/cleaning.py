@@ -13,7 +13,8 @@ from storelens.operators import dedup as dedup_ops
 from storelens.operators.recode_rules import recode_by_rules as apply_rules
 from storelens.plans import listings as L
 from storelens.session import output_root
-from storelens.sources.files import read_table, write_table
+from storelens.sources.files import read_table
+from storelens.sources.versions import write_version
 
 # SQL fragments for the plain-number grammar and the cleaned listing table.
 PLAIN_NUMBER_SQL = r"'^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *\z'"
@@ -182,11 +183,10 @@ def dedup_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def invalid_reviews_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Deduplicated raw rows dropped by cleaning for a reviews value that is not a plain number.
 
-    The rows are written as a quarantine table (Parquet, replaced on every
-    run) under ``out_dir``, by default a folder of the shared checkpoint
-    location, and returned as read back from it.
+    The rows are written as a new version of the quarantine table under
+    ``out_dir`` (by default a folder of the shared checkpoint location; see
+    ``storelens.sources.versions``) and returned as read back from it.
     """
     out_dir = out_dir or output_root(spark, "invalid_reviews_quarantine")
     rejected = L.rejected_rows(dedup_ops.dedup_rows(_raw(spark, tables_dir)))
-    write_table(rejected, out_dir)
-    return read_table(spark, out_dir, L.RAW_SCHEMA)
+    return read_table(spark, write_version(rejected, out_dir), L.RAW_SCHEMA)

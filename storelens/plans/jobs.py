@@ -17,7 +17,8 @@ from storelens.operators.profiling import column_profile
 from storelens.plans import listings as L
 from storelens.session import output_root
 from storelens.sources.csv_lines import parse_csv_lines
-from storelens.sources.files import read_csv, read_table, write_csv, write_table
+from storelens.sources.files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, read_csv, read_table
+from storelens.sources.versions import read_latest, write_version
 
 # Delivered CSV lines: one row per text line of a delivered file.
 LINES_SCHEMA = StructType(
@@ -67,24 +68,27 @@ def listing_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_clean_copies(cleaned: DataFrame, parquet_dir: str, csv_dir: str) -> DataFrame:
-    """Write ``cleaned`` as Parquet and as headed CSV, replacing both; return the Parquet copy.
+    """Write ``cleaned`` as a new version of a Parquet table and of a headed CSV table; return the Parquet copy.
 
     The CSV copy is produced from the written Parquet copy, so the cleaning
     work (and its shuffle) runs once for both outputs.
     """
-    write_table(cleaned, parquet_dir)
-    written = read_table(cleaned.sparkSession, parquet_dir, cleaned.schema)
-    write_csv(written, csv_dir)
+    written = read_table(cleaned.sparkSession, write_version(cleaned, parquet_dir), cleaned.schema)
+    write_version(written, csv_dir, fmt="csv", options=CSV_WRITE_OPTIONS)
     return written
 
 
 def read_clean_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
-    """Read a headed CSV copy of the cleaned table back with the cleaned schema."""
-    return read_csv(spark, csv_dir, L.CLEAN_SCHEMA)
+    """Read the latest headed CSV copy of the cleaned table back with the cleaned schema."""
+    return read_latest(spark, csv_dir, L.CLEAN_SCHEMA, fmt="csv", options=CSV_READ_OPTIONS)
 
 
 def write_clean(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the cleaned listing table as Parquet and as headed CSV; return the Parquet copy read back."""
+    """Write the cleaned listing table as Parquet and as headed CSV; return the Parquet copy read back.
+
+    Each run writes fresh versions under ``out_dir``/parquet and ``out_dir``/csv
+    (see ``storelens.sources.versions``); readers of either take the latest.
+    """
     out_dir = out_dir or output_root(spark, "write_clean")
     return write_clean_copies(L.cleaned_listings(spark, tables_dir), f"{out_dir}/parquet", f"{out_dir}/csv")
 
@@ -92,7 +96,8 @@ def write_clean(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 def run_listing_clean_job(raw: DataFrame, out_dir: str) -> DataFrame:
     """Profile, deduplicate, clean and write a raw listing table; return the written cleaned rows.
 
-    Outputs under ``out_dir``, each replaced on every run:
+    Outputs under ``out_dir``; every run writes a fresh version of each,
+    which replaces the previous one for readers (``read_latest``):
       raw_profile  one row per raw column (see ``column_profile``)
       dedup_audit  rows_before, rows_after, rows_removed
       listings     the cleaned listing table
@@ -104,21 +109,20 @@ def run_listing_clean_job(raw: DataFrame, out_dir: str) -> DataFrame:
     """
     spark = raw.sparkSession
     raw = raw.select(*L.RAW_COLUMNS)
-    write_table(column_profile(raw), f"{out_dir}/raw_profile")
-    profile = read_table(spark, f"{out_dir}/raw_profile")
+    profile = read_table(spark, write_version(column_profile(raw), f"{out_dir}/raw_profile"))
     rows_before = profile.agg(F.max("n_rows")).first()[0] or 0
 
     seen = Observation("dedup")
     deduped = dedup_rows(raw).observe(seen, F.count(F.lit(1)).alias("rows_after"))
-    write_table(L.clean_rows(deduped), f"{out_dir}/listings")
+    listings = write_version(L.clean_rows(deduped), f"{out_dir}/listings")
     rows_after = int(seen.get.get("rows_after", 0) or 0)
 
     audit = spark.createDataFrame(
         [(int(rows_before), rows_after, int(rows_before) - rows_after)],
         "rows_before bigint, rows_after bigint, rows_removed bigint",
     )
-    write_table(audit.coalesce(1), f"{out_dir}/dedup_audit")
-    return read_table(spark, f"{out_dir}/listings", L.CLEAN_SCHEMA)
+    write_version(audit.coalesce(1), f"{out_dir}/dedup_audit")
+    return read_table(spark, listings, L.CLEAN_SCHEMA)
 
 
 def listing_clean_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -22,7 +22,8 @@ from storelens.plans import listings as L
 from storelens.plans.jobs import run_listing_clean_job
 from storelens.plans.profiles import round_description
 from storelens.session import output_root
-from storelens.sources.files import write_table
+from storelens.sources.files import read_table
+from storelens.sources.versions import latest_version, write_version
 
 
 def _price_sample(cleaned: DataFrame, seed: int) -> DataFrame:
@@ -66,25 +67,23 @@ def run_listing_report(raw: DataFrame, out_dir: str, seed: int = A.SAMPLE_SEED)
     """Run the full analysis of a raw listing table; return the folder of every written table.
 
     Writes raw_profile, dedup_audit and listings (see ``run_listing_clean_job``),
-    then reads the cleaned table back.  The four global-aggregate reports are
+    then reads the cleaned table back.  Each table is written as a fresh
+    version (``storelens.sources.versions``) and the returned folders are
+    those versions.  The four global-aggregate reports are
     computed in one fused aggregate (one scan of the cleaned table), written
     as a one-row table and split into their reports; the category report, the
-    top-k lists and the price sample take one column-pruned scan each.  Every
-    output is replaced on rerun.
+    top-k lists and the price sample take one column-pruned scan each.
     """
     spark = raw.sparkSession
-    run_listing_clean_job(raw, out_dir)
-    cleaned = spark.read.schema(L.CLEAN_SCHEMA).parquet(f"{out_dir}/listings")
-    written = {name: f"{out_dir}/{name}" for name in ("raw_profile", "dedup_audit", "listings")}
+    cleaned = run_listing_clean_job(raw, out_dir)
+    written = {name: latest_version(spark, f"{out_dir}/{name}") for name in ("raw_profile", "dedup_audit", "listings")}
 
     parts = fused_reports(cleaned)
-    write_table(fused_aggregate(cleaned, parts), f"{out_dir}/aggregates")
-    aggregates = spark.read.parquet(f"{out_dir}/aggregates")
+    aggregates = read_table(spark, write_version(fused_aggregate(cleaned, parts), f"{out_dir}/aggregates"))
     reports = {name: FINISH.get(name, lambda d: d)(part.rows(aggregates)) for name, part in parts.items()}
     reports.update(_grouped_reports(cleaned, seed))
     for name, report in reports.items():
-        write_table(report.coalesce(1), f"{out_dir}/{name}")
-        written[name] = f"{out_dir}/{name}"
+        written[name] = write_version(report.coalesce(1), f"{out_dir}/{name}")
     return written
 
 

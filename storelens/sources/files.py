@@ -34,11 +34,14 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return reader.parquet(path)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a typed Parquet copy; ``overwrite`` replaces what is at ``path``."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a typed Parquet copy at ``path`` (by default refusing to touch an existing one).
+
+    Jobs that replace tables on rerun write versions instead; see ``storelens.sources.versions``.
+    """
     df.write.mode(mode).parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write headed CSV files; fields with commas, quotes or line breaks are quoted, inner quotes doubled."""
     df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from storelens.plans import listings as L
 from storelens.plans.analysis import summarize_categories
 from storelens.plans.jobs import LINES_SCHEMA, parse_listing_lines
-from storelens.sources.files import write_table
+from storelens.sources.versions import write_version
 
 ROW_KEY = "_row_key"
 
@@ -115,14 +115,15 @@ def start_category_totals(
 
     Reads the listing table as a stream (only batches its writer committed),
     keeps running sums and counts per category in the state store and, after
-    every micro-batch, replaces the published summary table at
-    ``summary_dir`` with the complete current totals (one row per category).
+    every micro-batch, publishes the complete current totals (one row per
+    category) as a new version of the summary table at ``summary_dir``;
+    readers take the latest with ``storelens.sources.versions.read_latest``.
     """
     listings = spark.readStream.schema(L.CLEAN_SCHEMA).parquet(table_dir)
     totals = summarize_categories(listings)
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        write_table(batch.coalesce(1), summary_dir)
+        write_version(batch.coalesce(1), summary_dir)
 
     writer = (
         totals.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint_dir)

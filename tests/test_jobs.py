@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from storelens.plans import cleaning, jobs
 from storelens.plans import listings as L
+from storelens.sources.versions import read_latest
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -21,7 +22,7 @@ def test_write_clean_round_trips(spark, scratch):
     assert_same_rows(from_csv.collect(), as_null)
     # a rerun replaces both copies instead of adding to them
     jobs.write_clean(spark, tables, scratch)
-    assert spark.read.parquet(f"{scratch}/parquet").count() == len(expected)
+    assert read_latest(spark, f"{scratch}/parquet").count() == len(expected)
     assert jobs.read_clean_csv(spark, f"{scratch}/csv").count() == len(expected)
 
 
@@ -42,13 +43,13 @@ def test_listing_clean_job_outputs_and_rerun(spark, scratch):
     tables = data_dir("odd")
     out = jobs.listing_clean_job(spark, tables, scratch).collect()
     assert_same_rows(out, L.cleaned_listings(spark, tables).collect())
-    audit = spark.read.parquet(f"{scratch}/dedup_audit").collect()
+    audit = read_latest(spark, f"{scratch}/dedup_audit").collect()
     assert [tuple(r) for r in audit] == [tuple(cleaning.dedup_audit(spark, tables).first())]
-    profile = spark.read.parquet(f"{scratch}/raw_profile")
+    profile = read_latest(spark, f"{scratch}/raw_profile")
     assert profile.count() == 11 and profile.select(F.max("n_rows")).first()[0] == audit[0].rows_before
     jobs.listing_clean_job(spark, tables, scratch)
-    assert spark.read.parquet(f"{scratch}/listings").count() == len(out)
-    assert spark.read.parquet(f"{scratch}/dedup_audit").count() == 1
+    assert read_latest(spark, f"{scratch}/listings").count() == len(out)
+    assert read_latest(spark, f"{scratch}/dedup_audit").count() == 1
 
 
 def test_quarantine_and_clean_rows_add_up(spark, scratch):
@@ -56,7 +57,7 @@ def test_quarantine_and_clean_rows_add_up(spark, scratch):
     rejected = cleaning.invalid_reviews_quarantine(spark, tables, scratch)
     n_rejected = rejected.count()
     assert n_rejected > 0
-    assert spark.read.parquet(scratch).count() == n_rejected
+    assert read_latest(spark, scratch).count() == n_rejected
     rows_after = cleaning.dedup_audit(spark, tables).first().rows_after
     assert n_rejected + L.cleaned_listings(spark, tables).count() == rows_after
     assert rejected.filter(L.clean_reviews(F.col("reviews")).isNotNull()).count() == 0
@@ -87,14 +88,14 @@ def test_cli_clean_reads_csv_files(spark, scratch):
     ).write.partitionBy("file_name").text(f"{scratch}/files")
     cli.main(["clean", "--raw", f"{scratch}/files", "--csv", "--out", f"{scratch}/out"])
     parsed = jobs.listing_csv_ingest(spark, data_dir("sf0.001")).drop("file_name", "line_no")
-    assert_same_rows(spark.read.parquet(f"{scratch}/out/listings").collect(), L.clean_listings_frame(parsed).collect())
+    assert_same_rows(read_latest(spark, f"{scratch}/out/listings").collect(), L.clean_listings_frame(parsed).collect())
 
 
 def test_clean_job_on_empty_table(spark, scratch):
     out = jobs.run_listing_clean_job(spark.createDataFrame([], L.RAW_SCHEMA), scratch)
     assert out.count() == 0
-    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/dedup_audit").collect()] == [(0, 0, 0)]
-    assert spark.read.parquet(f"{scratch}/raw_profile").count() == 11
+    assert [tuple(r) for r in read_latest(spark, f"{scratch}/dedup_audit").collect()] == [(0, 0, 0)]
+    assert read_latest(spark, f"{scratch}/raw_profile").count() == 11
 
 
 def test_fused_reports_equal_single_reports(spark, scratch):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from storelens.plans import analysis, jobs
 from storelens.plans import listings as L
+from storelens.sources.versions import read_latest
 from storelens.streaming import ingest
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
@@ -84,13 +85,13 @@ def test_category_totals_follow_the_table(spark, scratch):
     _run(spark, landing, root)
     ingest.start_category_totals(spark, f"{root}/table", f"{root}/totals", f"{root}/ck_totals").awaitTermination()
     partial = analysis.summarize_categories(spark.read.parquet(f"{root}/table"))
-    assert_same_rows(spark.read.parquet(f"{root}/totals").collect(), partial.collect())
+    assert_same_rows(read_latest(spark, f"{root}/totals").collect(), partial.collect())
     write(1)
     write(2)
     _run(spark, landing, root)
     ingest.start_category_totals(spark, f"{root}/table", f"{root}/totals", f"{root}/ck_totals").awaitTermination()
     final = analysis.summarize_categories(_expected(spark, tables))
-    assert_same_rows(spark.read.parquet(f"{root}/totals").collect(), final.collect())
+    assert_same_rows(read_latest(spark, f"{root}/totals").collect(), final.collect())
 
 
 def test_pre_dedup_keeps_first_of_each_key_per_partition(spark):
