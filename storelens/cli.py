@@ -5,8 +5,9 @@
     python -m storelens.cli ingest --landing DIR --table DIR --checkpoint DIR [--follow]
 
 ``--raw`` names a Parquet table of raw listings or, with ``--csv``, a folder
-of delivered CSV files.  The master and resources come from spark-submit or
-the Spark defaults.
+of delivered CSV files.  Outputs are versioned tables under ``--out``; the
+commands print the version folders they wrote.  The master and resources
+come from spark-submit or the Spark defaults.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from storelens.plans import jobs
 from storelens.plans import listings as L
 from storelens.plans.report import run_listing_report
 from storelens.sources.files import read_table
+from storelens.sources.versions import latest_version
 from storelens.streaming import ingest
 
 
@@ -50,7 +52,7 @@ def main(argv: list[str] | None = None) -> None:
         print(json.dumps(run_listing_report(_raw(spark, args), args.out)))
     elif args.command == "clean":
         jobs.run_listing_clean_job(_raw(spark, args), args.out)
-        print(json.dumps({"listings": f"{args.out}/listings"}))
+        print(json.dumps({name: latest_version(spark, f"{args.out}/{name}") for name in ("raw_profile", "dedup_audit", "listings")}))
     else:
         lines = ingest.read_line_deliveries(spark, args.landing, args.max_files_per_trigger)
         query = ingest.start_listing_ingest(lines, args.table, args.checkpoint, available_now=not args.follow)

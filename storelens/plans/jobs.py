@@ -1,9 +1,10 @@
 """Batch jobs over listing exports: CSV line ingest, writing cleaned copies, and the cleaning job.
 
 Jobs that write take their output folder as an argument; by default they use
-a folder under the session's shared checkpoint location.  Every write
-replaces its destination, so a rerun on the same input leaves the same
-tables behind.
+a folder under the session's shared checkpoint location.  Every table is
+written as a fresh version (``storelens.sources.versions``), so a rerun on
+the same input leaves readers of the latest version the same rows, and no
+existing file is ever removed.
 """
 
 from __future__ import annotations
