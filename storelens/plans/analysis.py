@@ -54,7 +54,7 @@ def top_rating_order() -> tuple[Column, ...]:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 
 def _bucket_sql(include_lowest: bool) -> str:

@@ -32,7 +32,7 @@ LINES_SCHEMA = StructType(
     ]
 )
 
-# Reference SQL for the CSV line parse: fields are taken with a regular
+# The CSV line parse in plain SQL: fields are taken with a regular
 # expression (quoted field or run of non-commas after each comma), enclosing
 # quotes stripped and doubled quotes undone; empty fields become null.
 _FIELDS_SQL = r"""regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1)"""

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test tables and a DuckDB oracle."""
+"""Shared fixtures: one local Spark session, the test tables and DuckDB views over them."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every report with reference SQL is compared with it, rows and column types, on two data sets."""
+"""Every report with an equivalent SQL statement is compared with it, rows and column types, on two data sets."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ def _pairs():
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", list(_pairs()))
-def test_matches_reference_sql(spark, dataset, query, sql):
+def test_matches_sql(spark, dataset, query, sql):
     tables = data_dir(dataset)
     df = query(spark, tables)
     rel = duck(tables).sql(sql)
@@ -41,7 +41,7 @@ def test_every_sql_has_a_query():
 
 
 @pytest.mark.parametrize("query,sql", list(_pairs()))
-def test_matches_reference_sql_without_ansi(spark, query, sql):
+def test_matches_sql_without_ansi(spark, query, sql):
     tables = data_dir("odd")
     before = spark.conf.get("spark.sql.ansi.enabled")
     spark.conf.set("spark.sql.ansi.enabled", "false")
