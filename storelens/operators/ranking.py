@@ -20,6 +20,27 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def distributed_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Add 1-based gap-free positions following ``order`` without gathering rows into one task.
+
+    For inputs too large for ``with_positions``.  The rows are sorted into
+    range partitions and checkpointed (to the shared checkpoint folder, so
+    partition numbers and row order are fixed from then on).  Each partition
+    is counted; the running offsets, one row per partition, are broadcast
+    (their size is bounded by the partition count) and added to each row's
+    index within its partition.  ``order`` must be a total order for the
+    positions to be repeatable.
+    """
+    ranged = df.orderBy(*order).checkpoint(eager=True)
+    tagged = ranged.withColumns({"_pid": F.spark_partition_id(), "_rid": F.monotonically_increasing_id()})
+    sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = tagged.join(F.broadcast(offsets), "_pid")
+    position = (F.col("_offset") + F.col("_rid") - F.col("_first") + F.lit(1)).cast("long")
+    return numbered.withColumn(name, position).drop("_pid", "_rid", "_first", "_offset")
+
+
 def top_k(df: DataFrame, n: int, order: Sequence[Column], name: str = "position") -> DataFrame:
     """The first ``n`` rows by ``order`` with their 1-based position.
 

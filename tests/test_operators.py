@@ -182,3 +182,16 @@ def test_approx_distinct_counts_empty_text_and_listing_columns(spark):
     exact = raw.agg(*[F.count_distinct(c).alias(c) for c in L.RAW_COLUMNS]).first().asDict()
     for r in profiling.approx_distinct_counts(raw).collect():
         assert abs(r.n_distinct_approx - exact[r.column_name]) <= 0.05 * exact[r.column_name]
+
+
+def test_distributed_positions_match_a_global_window(spark):
+    df = spark.createDataFrame([(i % 97, f"k{i:05d}") for i in range(5000)], "v int, k string").repartition(9)
+    order = (F.col("v").desc(), F.col("k").asc())
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    try:
+        got = ranking.distributed_positions(df, order).select("k", "position").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    expected = ranking.with_positions(df, order).select("k", "position").collect()
+    assert sorted((r.k, r.position) for r in got) == sorted((r.k, r.position) for r in expected)
+    assert sorted(r.position for r in got) == list(range(1, 5001))
