@@ -113,3 +113,25 @@ def test_fused_reports_equal_single_reports(spark, scratch):
         ("top_app_means", analysis.top_app_means),
     ):
         assert_same_rows(spark.read.parquet(written[name]).collect(), single(spark, tables).collect())
+
+
+def test_cli_report_writes_versions(spark, scratch, capsys):
+    import json
+
+    from storelens import cli
+
+    cli.main(["report", "--raw", f"{data_dir('sf0.001')}/app_listings.parquet", "--out", scratch])
+    written = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert all("/version=" in path for path in written.values())
+    assert read_latest(spark, f"{scratch}/rating_histogram").count() == 8
+
+
+def test_plain_writer_never_replaces(spark, scratch):
+    import pytest
+
+    from storelens.sources.files import write_table
+
+    write_table(spark.range(2), f"{scratch}/t")
+    with pytest.raises(Exception, match="already exists"):
+        write_table(spark.range(3), f"{scratch}/t")
+    assert spark.read.parquet(f"{scratch}/t").count() == 2
