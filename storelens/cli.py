@@ -3,6 +3,7 @@
     python -m storelens.cli report --raw PATH --out DIR        full analysis, one table per report
     python -m storelens.cli clean  --raw PATH --out DIR        profile, dedup, clean, write
     python -m storelens.cli ingest --landing DIR --table DIR --checkpoint DIR [--follow]
+    python -m storelens.cli totals --table DIR --summary DIR --checkpoint DIR [--follow]
 
 ``--raw`` names a Parquet table of raw listings or, with ``--csv``, a folder
 of delivered CSV files.  Outputs are versioned tables under ``--out``; the
@@ -45,6 +46,11 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--max-files-per-trigger", type=int, default=None)
     p.add_argument("--follow", action="store_true", help="keep running instead of draining and stopping")
+    p = sub.add_parser("totals")
+    p.add_argument("--table", required=True, help="listing table written by the ingest")
+    p.add_argument("--summary", required=True)
+    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--follow", action="store_true", help="keep running instead of draining and stopping")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"storelens-{args.command}").getOrCreate()
@@ -53,6 +59,10 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "clean":
         jobs.run_listing_clean_job(_raw(spark, args), args.out)
         print(json.dumps({name: latest_version(spark, f"{args.out}/{name}") for name in ("raw_profile", "dedup_audit", "listings")}))
+    elif args.command == "totals":
+        query = ingest.start_category_totals(spark, args.table, args.summary, args.checkpoint, available_now=not args.follow)
+        query.awaitTermination()
+        print(json.dumps({"category_totals": latest_version(spark, args.summary)}))
     else:
         lines = ingest.read_line_deliveries(spark, args.landing, args.max_files_per_trigger)
         query = ingest.start_listing_ingest(lines, args.table, args.checkpoint, available_now=not args.follow)

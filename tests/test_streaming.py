@@ -117,3 +117,17 @@ def test_hot_row_stream_equals_batch(spark, scratch):
     lines = spark.read.parquet(f"{scratch}/landing/d000")
     expected = L.clean_listings_frame(jobs.parse_listing_lines(lines).drop("file_name", "line_no"))
     assert_same_rows(spark.read.parquet(f"{scratch}/out/table").collect(), expected.collect())
+
+
+def test_cli_ingest_then_totals(spark, scratch):
+    from storelens import cli
+
+    tables = data_dir("sf0.001")
+    landing, root = f"{scratch}/landing", f"{scratch}/out"
+    write = _deliver(spark, tables, landing, 2)
+    write(0)
+    write(1)
+    cli.main(["ingest", "--landing", f"{landing}/*", "--table", f"{root}/table", "--checkpoint", f"{root}/ck"])
+    cli.main(["totals", "--table", f"{root}/table", "--summary", f"{root}/totals", "--checkpoint", f"{root}/ck2"])
+    final = analysis.summarize_categories(_expected(spark, tables))
+    assert_same_rows(read_latest(spark, f"{root}/totals").collect(), final.collect())
