@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import byte_bpe, fingerprints, html_text, quality_classifier, quality_rules, secret_scan, warc
+from storelens.llm import byte_bpe, fingerprints, html_text, jaccard_join, packing, quality_classifier, quality_rules, secret_scan, warc
 from storelens.session import checkpoint_dir, output_root
 
 
@@ -76,3 +76,13 @@ def archive_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     originals = captures.where(F.col("record_type") == "response").select(F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"))
     return captures.join(originals, "refers_to_record", "left").drop("refers_to_record", "record_id")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assign every document, or its pieces, to a training sequence of 4096 words."""
+    return packing.pack(packing.measured(_table(spark, tables_dir, "documents")))
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group every document with those similar to it, directly or through others."""
+    return jaccard_join.join_similar(_table(spark, tables_dir, "documents"))
