@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.llm._hashing import slices
@@ -23,13 +23,13 @@ BLOCK_BYTES = 8 << 20
 MANY = 255  # counts are told up to this number
 
 
-def to_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
-    """Rows (block, doc_id, text) partitioned by block, and the number of key ranges (a power of two) for this much text."""
+def to_blocks(docs: DataFrame, *carried: Column) -> tuple[DataFrame, int]:
+    """Rows (block, doc_id, text, carried...) partitioned by block, and the number of key ranges (a power of two) for this much text."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = max(8, -(-size // BLOCK_BYTES))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block = F.pmod(F.xxhash64("doc_id", F.lit("block")), F.lit(count)).alias("block")
-    return docs.select(block, "doc_id", "text").repartition(parts, "block"), 1 << (count - 1).bit_length()
+    return docs.select(block, "doc_id", "text", *carried).repartition(parts, "block"), 1 << (count - 1).bit_length()
 
 
 def ordered(block: pa.Table) -> pa.Table:

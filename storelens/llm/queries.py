@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import byte_bpe, fingerprints, html_text, jaccard_join, packing, quality_classifier, quality_rules, secret_scan, warc
+from storelens.llm import byte_bpe, fingerprints, html_text, jaccard_join, packing, quality_classifier, quality_rules, secret_scan, substring_dedup, warc
+from storelens.llm._text import text_or_empty, words
 from storelens.session import checkpoint_dir, output_root
 
 
@@ -86,3 +87,13 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group every document with those similar to it, directly or through others."""
     return jaccard_join.join_similar(_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove from every document the passages that documents with smaller ids have; digest of the kept words."""
+    return substring_dedup.remove_repeats(_table(spark, tables_dir, "documents").select("doc_id", "text")).select(
+        F.col("row.doc_id").alias("doc_id"),
+        "n_words",
+        "n_removed",
+        F.sha2(F.array_join(words(text_or_empty("text")), " "), 256).alias("kept_sha256"),
+    )
