@@ -159,7 +159,7 @@ def join_similar(docs: DataFrame) -> DataFrame:
     sets = docs.sparkSession.read.schema(SETS).parquet(path)
 
     first = sets.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    originals = sets.where("prefix is not null").join(first.select(F.col("first").alias("doc_id"), "set_key"), ["doc_id", "set_key"]).dropDuplicates(["doc_id", "set_key"])
+    originals = sets.where("prefix is not null").drop("shingles").join(first.select(F.col("first").alias("doc_id"), "set_key"), ["doc_id", "set_key"]).dropDuplicates(["doc_id", "set_key"])
     # Sets of similar size lie in the same or the next size class; each list block covers two classes.
     size_class = F.floor(F.log("n_shingles") / math.log(100 / PERCENT) + 1e-9)
     listed = originals.select("doc_id", size_class.alias("size"), F.explode("prefix").alias("shingle"))
@@ -168,12 +168,14 @@ def join_similar(docs: DataFrame) -> DataFrame:
     grouped = components(listed.join(heads, ["shingle", "size"]).select(F.col("doc_id").alias("a"), F.col("head").alias("b")))
 
     tiles = grouped.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
-    members = originals.select("doc_id", "shingles").join(grouped.withColumnRenamed("node", "doc_id"), "doc_id").join(tiles, "component")
+    members = originals.select("doc_id", "set_key").join(grouped.withColumnRenamed("node", "doc_id"), "doc_id").join(tiles, "component")
     side = F.pmod(F.xxhash64("doc_id", F.lit("tile")), F.col("tiles")).cast("int")
     met = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other")
-    dealt = members.select("component", "doc_id", "shingles", side.alias("side"), met)
+    dealt = members.select("component", "doc_id", "set_key", side.alias("side"), met).join(sets.select("doc_id", "set_key", "shingles"), ["doc_id", "set_key"])
     pairs = (
-        dealt.groupBy("component", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high")).applyInArrow(_tile_links, "a long, b long")
+        dealt.select("component", "side", "other", "doc_id", "shingles")
+        .groupBy("component", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
+        .applyInArrow(_tile_links, "a long, b long")
     )
     joined = components(pairs).select(F.col("node").alias("first"), "component")
     return (
