@@ -86,7 +86,7 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
-def slices(texts: pa.Array, max_bytes: int = 1 << 21):
+def slices(texts: pa.Array, max_bytes: int = 1 << 20):
     """Cut a text column into runs (start, stop) of about ``max_bytes``, so that work arrays stay small."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     start, held = 0, 0

@@ -35,6 +35,7 @@ MIN_WORDS = 13
 ANCHOR = 5
 CHOICES = MIN_WORDS - ANCHOR + 1  # anchors to choose from in a window
 WORD_BYTES = 6  # of a word's hash, as symbols of the automaton
+SHARDS = 8  # automata for each range of anchor keys, so that one takes some tens of megabytes
 STRETCHES = "part int, block long, docs binary, rows binary, at binary, windows binary, words binary"
 
 
@@ -265,7 +266,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     others = F.struct(*[F.col(c) for c in docs.columns if c != "text"]).alias("row")
     blocks, ranges = to_blocks(docs, others)
     counts = count_documents(blocks, ranges, _anchors)
-    stretches = blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(_stretches(ranges), STRETCHES)
+    stretches = blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(_stretches(SHARDS * ranges), STRETCHES)
     found = stretches.groupBy("part").applyInArrow(_match, "block long, rows binary, at binary, remove binary")
     kind = blocks.schema["row"].dataType.simpleString()
     return blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(_remove, f"row {kind}, text string, n_words long, n_removed long")
