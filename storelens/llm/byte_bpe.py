@@ -5,8 +5,8 @@ documents becomes one row: its distinct pre-tokens, and for every position the
 number of the pre-token that stands there.  The distinct words of all blocks are
 shuffled by hash, so that equal words meet and are encoded once.  Their ids
 return to the blocks that asked, where each document is put together again by
-position.  What moves is a few bytes a position and the words themselves, never
-a row for each position.
+position.  What moves is one or two bytes a position (frequent words have small
+numbers) and the words themselves, compressed, never a row for each position.
 
 Decoding looks the ids up in the table of token bytes, whose size is that of the
 vocabulary, and needs no shuffle.
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import base64
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,99 +39,106 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
-def _blocks(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """One row per block of documents: ids, positions per document, distinct words by bucket, and the word at each position."""
+def _squeeze(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find, task, number = regex.compile(PATTERN).findall, TaskContext.get().partitionId(), 0
-        for batch in batches:
-            for start, stop in slices(batch["text"], BLOCK_BYTES):
-                known: dict[str, int] = {}
-                codes, counts = [], []
-                for text in batch["text"][start:stop]:
-                    found = find(text.as_py() or "")
-                    codes.append(np.fromiter((known.setdefault(w, len(known)) for w in found), np.uint32, len(found)))
-                    counts.append(len(found))
-                words = list(known)
-                bucket = np.fromiter((zlib.crc32(w.encode()) % buckets for w in words), np.int64, len(words))
-                order = np.argsort(bucket, kind="stable")  # words of a bucket stand together, so answers need no numbering
-                place = np.empty(len(words), np.uint32)
-                place[order] = np.arange(len(words), dtype=np.uint32)
-                at = place[np.concatenate(codes)].astype(np.uint32) if words else np.zeros(0, np.uint32)
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "block": pa.array([(task << 24) + number], pa.int64()),
-                        "doc_ids": pa.array([batch["doc_id"][start:stop].to_pylist()], pa.list_(batch.schema.field("doc_id").type)),
-                        "counts": pa.array([counts], pa.list_(pa.int32())),
-                        "words": pa.array([[words[i] for i in order]], pa.list_(pa.string())),
-                        "sizes": pa.array([np.bincount(bucket, minlength=buckets).tolist()], pa.list_(pa.int32())),
-                        "positions": pa.array([at.astype(np.uint16 if len(words) < 1 << 16 else np.uint32).tobytes()], pa.binary()),
-                    }
-                )
-                number += 1
-
-    return blocks
-
-
-def _questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _expand(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+
+
+def _join_words(words: list[bytes]) -> bytes:
+    return _squeeze(b"\xff".join(words))  # a byte that UTF-8 never has
+
+
+def _split_words(data: bytes) -> list[bytes]:
+    return joined.split(b"\xff") if (joined := _expand(data)) else []
+
+
+def _by_bucket(words: list[bytes], buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Order of words by hash bucket, and where each bucket begins in it."""
+    bucket = np.fromiter((zlib.crc32(w) % buckets for w in words), np.int64, len(words))
+    return np.argsort(bucket, kind="stable"), np.concatenate(([0], np.cumsum(np.bincount(bucket, minlength=buckets))))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per block of documents: ids, positions per document, distinct words by frequency, and the word at each position."""
+    find, task, number = regex.compile(PATTERN).findall, TaskContext.get().partitionId(), 0
     for batch in batches:
-        for i in range(len(batch)):
-            words, ends = batch["words"][i].values, np.cumsum(batch["sizes"][i].values.to_numpy())
-            for bucket, (a, b) in enumerate(zip([0, *ends[:-1]], ends)):
-                if b > a:
-                    yield pa.RecordBatch.from_pydict(
-                        {
-                            "part": pa.array([bucket], pa.int32()),
-                            "block": batch["block"][i : i + 1],
-                            "words": pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), words[a:b]),
-                        }
-                    )
+        for start, stop in slices(batch["text"], BLOCK_BYTES):
+            known: dict[str, int] = {}
+            codes, counts = [np.zeros(0, np.uint32)], []
+            for text in batch["text"][start:stop]:
+                found = find(text.as_py() or "")
+                codes.append(np.fromiter((known.setdefault(w, len(known)) for w in found), np.uint32, len(found)))
+                counts.append(len(found))
+            words, at = list(known), np.concatenate(codes)
+            order = np.argsort(-np.bincount(at, minlength=len(words)), kind="stable")
+            rank = np.empty(len(words), np.uint32)
+            rank[order] = np.arange(len(words), dtype=np.uint32)
+            planes = rank[at].view(np.uint8).reshape(-1, 4).T if len(at) else np.zeros((4, 0), np.uint8)
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "block": pa.array([(task << 24) + number], pa.int64()),
+                    "doc_ids": pa.array([batch["doc_id"][start:stop].to_pylist()], pa.list_(batch.schema.field("doc_id").type)),
+                    "counts": pa.array([counts], pa.list_(pa.int32())),
+                    "words": pa.array([_join_words([words[i].encode() for i in order])], pa.binary()),
+                    "positions": pa.array([_squeeze(planes.tobytes())], pa.binary()),
+                }
+            )
+            number += 1
 
 
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """One row per document: doc_id and ``ids`` (array of int), without special tokens.  Null and empty texts have no ids."""
-    spark = docs.sparkSession
     id_type = dict(docs.dtypes)["doc_id"]
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = (
         docs.select("doc_id", "text")
-        .mapInArrow(_blocks(parts), f"block long, doc_ids array<{id_type}>, counts array<int>, words array<string>, sizes array<int>, positions binary")
-        .repartition(parts, "block")
+        .mapInArrow(_blocks, f"block long, doc_ids array<{id_type}>, counts array<int>, words binary, positions binary")
+        .repartition(buckets, "block")
     )
-    questions = blocks.mapInArrow(_questions, "part int, block long, words array<string>")
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                words = _split_words(batch["words"][i].as_py())
+                order, first = _by_bucket(words, buckets)
+                parts = [p for p in range(buckets) if first[p + 1] > first[p]]
+                lists = [_join_words([words[k] for k in order[first[p] : first[p + 1]]]) for p in parts]
+                block = pa.array([batch["block"][i].as_py()] * len(parts), pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), block, pa.array(lists, pa.binary())], ["part", "block", "words"])
 
     def encoded(rows: pa.Table) -> pa.Table:
         """Encode the distinct words of one bucket once and answer every block in its own order."""
-        words = rows["words"].combine_chunks()
-        distinct = words.flatten().dictionary_encode()
+        known: dict[bytes, int] = {}
+        asked_for = [[known.setdefault(w, len(known)) for w in _split_words(words.as_py())] for words in rows["words"]]
         coder = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        ids = [coder.encode_ordinary(w) for w in distinct.dictionary.to_pylist()]
+        ids = [coder.encode_ordinary(w.decode()) for w in known]
         first = np.concatenate(([0], np.cumsum([len(x) for x in ids])))
         flat = np.fromiter((i for x in ids for i in x), np.int32, first[-1])
-        lengths, codes = np.diff(first), distinct.indices.to_numpy()
-        bounds = np.concatenate(([0], np.cumsum(words.value_lengths().to_numpy())))
-        answers = [codes[a:b] for a, b in zip(bounds, bounds[1:])]
-        return pa.table(
-            {
-                "block": rows["block"],
-                "part": rows["part"],
-                "lengths": pa.array([lengths[c].astype(np.int32).tobytes() for c in answers], pa.binary()),
-                "ids": pa.array([take(flat, first, c)[0].tobytes() for c in answers], pa.binary()),
-            }
-        )
-
+        lengths = np.diff(first).astype(np.int32)
+        answers = {
+            "lengths": [_squeeze(lengths[codes].tobytes()) for codes in asked_for],
+            "ids": [_squeeze(take(flat, first, np.array(codes))[0].tobytes()) for codes in asked_for],
+        }
+        return pa.table({"block": rows["block"], "part": rows["part"], **{k: pa.array(v, pa.binary()) for k, v in answers.items()}})
+
+    questions = blocks.mapInArrow(asked, "part int, block long, words binary")
     answers = questions.groupBy("part").applyInArrow(encoded, "block long, part int, lengths binary, ids binary")
 
     def assembled(block: pa.Table, found: pa.Table) -> pa.Table:
-        order = np.argsort(found["part"].to_numpy())
-        join = lambda name: np.frombuffer(b"".join(found[name][int(i)].as_py() for i in order), np.int32)
-        first = np.concatenate(([0], np.cumsum(join("lengths"))))
-        raw = block["positions"][0].as_py()
-        positions = np.frombuffer(raw, np.uint16 if len(first) - 1 < 1 << 16 else np.uint32)
-        ids, starts = take(join("ids"), first, positions)
-        bounds = np.concatenate(([0], np.cumsum(block["counts"][0].values.to_numpy())))
+        found = found.sort_by("part")
+        joined = lambda name: np.frombuffer(b"".join(_expand(x.as_py()) for x in found[name]), np.int32)
+        order, _ = _by_bucket(_split_words(block["words"][0].as_py()), buckets)
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        planes = np.frombuffer(_expand(block["positions"][0].as_py()), np.uint8).reshape(4, -1)
+        positions = np.ascontiguousarray(planes.T).view(np.uint32).ravel()
+        ids, starts = take(joined("ids"), np.concatenate(([0], np.cumsum(joined("lengths")))), place[positions])
+        bounds = np.concatenate(([0], np.cumsum(block["counts"].combine_chunks().flatten().to_numpy())))
         lists = pa.ListArray.from_arrays(pa.array(starts[bounds], pa.int32()), pa.array(ids, pa.int32()))
-        return pa.table({"doc_id": block["doc_ids"][0].values, "ids": lists})
+        return pa.table({"doc_id": block["doc_ids"].combine_chunks().flatten(), "ids": lists})
 
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assembled, f"doc_id {id_type}, ids array<int>")
 
