@@ -31,6 +31,7 @@ from storelens.llm._ragged import take
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 8 << 20
+DECODED_AT_ONCE = 1 << 18  # ids, so that work arrays stay small
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -152,10 +153,13 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch["ids"]
-            data, starts = take(flat, first, ids.flatten().to_numpy())
-            bounds = starts[np.concatenate(([0], np.cumsum(ids.value_lengths().to_numpy())))]
-            texts = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)])
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], ids, texts.cast(pa.binary())], ["doc_id", "ids", "decoded"])
+            sizes = np.cumsum(batch["ids"].value_lengths().to_numpy()) // DECODED_AT_ONCE
+            cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(batch)]
+            for a, b in zip(cuts, cuts[1:]):
+                ids = batch["ids"][a:b]
+                data, starts = take(flat, first, ids.flatten().to_numpy())
+                bounds = starts[np.concatenate(([0], np.cumsum(ids.value_lengths().to_numpy())))]
+                texts = pa.Array.from_buffers(pa.large_binary(), b - a, [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)])
+                yield pa.RecordBatch.from_arrays([batch["doc_id"][a:b], ids, texts.cast(pa.binary())], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decoded, f"doc_id {dict(encoded.dtypes)['doc_id']}, ids array<int>, decoded binary")
