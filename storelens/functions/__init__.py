@@ -13,8 +13,6 @@ from storelens.functions.numbers import (
     parse_number,
     parse_scaled,
     parse_whole,
-    round_significant,
-    round_significant_sql,
 )
 from storelens.functions.recode import fill_null, recode
 
@@ -29,6 +27,4 @@ __all__ = [
     "parse_scaled",
     "parse_whole",
     "recode",
-    "round_significant",
-    "round_significant_sql",
 ]

@@ -77,21 +77,3 @@ def parse_whole(c: Column | str, strip: str = "", reject: Sequence[str] = ()) ->
 def parse_money(c: Column | str, symbols: str = "$") -> Column:
     """Double amount after removing every currency symbol; null unless a plain number remains."""
     return parse_number(F.translate(_col(c), symbols, ""))
-
-
-def round_significant(c: Column | str, digits: int) -> Column:
-    """Round a double to ``digits`` significant digits (0 and null stay as they are).
-
-    Computed as round(x / 10^e, digits - 1) * 10^e with e = floor(log10(|x|)):
-    powers of ten are exact doubles and the division and product are
-    correctly rounded, so every engine doing the same steps gets the same bits.
-    """
-    c = _col(c)
-    scale = F.pow(F.lit(10.0), F.floor(F.log10(F.abs(c))))
-    return F.when(c == 0, c).otherwise(F.round(c / scale, digits - 1) * scale)
-
-
-def round_significant_sql(x: str, digits: int) -> str:
-    """The same rounding as ``round_significant`` in SQL."""
-    scale = f"pow(10.0, floor(log10(abs({x}))))"
-    return f"CASE WHEN {x} = 0 THEN {x} ELSE round({x} / {scale}, {digits - 1}) * {scale} END"

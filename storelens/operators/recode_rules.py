@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from storelens.operators._util import colref
 
-# Rule tables up to this many rows per column are broadcast to every task;
-# beyond it the lookup becomes a shuffled join planned by Spark.
-BROADCAST_RULES_MAX = 100_000
-
 
 def recode_by_rules(
     df: DataFrame,
@@ -30,8 +26,8 @@ def recode_by_rules(
 
     Each ruled column is one left lookup join against its rules.  The names of
     the ruled columns are read on the driver (at most one per column of
-    ``df``); the rules themselves stay distributed, and are broadcast only when
-    their counted size is within ``BROADCAST_RULES_MAX``.
+    ``df``); the rules themselves stay distributed, and Spark picks the join from
+    their measured size.
     """
     ruled = [
         r[0]
@@ -44,14 +40,11 @@ def recode_by_rules(
         .groupBy(column_name, raw_value)
         .agg(F.min_by(F.col(clean_value), F.col(rule_order)).alias("_clean"))
     )
-    sizes = {r[0]: r[1] for r in winners.groupBy(column_name).count().collect()}
     out = df
     for c in ruled:
         lookup = winners.filter(F.col(column_name) == c).select(
             F.col(raw_value).alias("_raw"), F.col("_clean"), F.lit(True).alias("_hit")
         )
-        if sizes.get(c, 0) <= BROADCAST_RULES_MAX:
-            lookup = F.broadcast(lookup)
         joined = out.join(lookup, colref(c).eqNullSafe(lookup["_raw"]), "left")
         out = joined.select(
             *[

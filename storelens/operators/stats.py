@@ -118,8 +118,13 @@ def correlation_report(columns: Sequence[str], tag: str = "cm") -> AggregateRepo
             & (F.col(a(f"_xlo{i}_{j}")) < F.col(a(f"_xhi{i}_{j}")))
             & (F.col(a(f"_ylo{i}_{j}")) < F.col(a(f"_yhi{i}_{j}")))
         )
-        r = F.try_divide(F.col(a(f"_sxy{i}_{j}")), F.sqrt(F.col(a(f"_sxx{i}_{j}")) * F.col(a(f"_syy{i}_{j}"))))
-        return F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+        moments = [F.col(a(f"_{m}{i}_{j}")) for m in ("sxy", "sxx", "syy")]
+        # Values so large that their squares overflow leave no usable sums; NaN compares as larger than infinity.
+        for moment in moments:
+            defined = defined & (F.abs(moment) < F.lit(float("inf")))
+        sxy, sxx, syy = moments
+        r = F.try_divide(F.try_divide(sxy, F.sqrt(sxx)), F.sqrt(syy))
+        return F.when(defined & r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
     def rows(agg: DataFrame) -> DataFrame:
         structs = []
@@ -138,7 +143,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     Each pair uses only the rows where both values are present.  r is null
     when fewer than two such rows exist or when either column is constant over
     them (checked with min < max, which is exact, rather than a variance that
-    rounding may leave slightly above zero).  The coefficient comes from the
+    rounding may leave slightly above zero), and when values are so large that
+    their squares overflow.  The coefficient comes from the
     distributed co-moments ``regr_sxy``/``regr_sxx``/``regr_syy``, is clipped
     to [-1, 1] and mirrored, so the matrix is symmetric with 1.0 on a defined
     diagonal.  One scan and one aggregate; no column is collected.

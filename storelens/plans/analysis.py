@@ -6,13 +6,12 @@ Each ``*_SQL`` constant states the same result in plain SQL over a view named
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.operators import ranking as R
 from storelens.operators import stats as S
 from storelens.operators.dedup import dedup_rows
-from storelens.functions import round_significant, round_significant_sql
 from storelens.plans import listings as L
 from storelens.plans.cleaning import CLEANED_CTE_SQL
 
@@ -98,7 +97,7 @@ def _corr_sql(a: str, b: str) -> str:
         f"SELECT '{a}' AS col_a, '{b}' AS col_b, CASE WHEN count(*) FILTER (WHERE {both}) >= 2 "
         f"AND min({a}) FILTER (WHERE {both}) < max({a}) FILTER (WHERE {both}) "
         f"AND min({b}) FILTER (WHERE {both}) < max({b}) FILTER (WHERE {both}) "
-        f"THEN {round_significant_sql(f"greatest(-1.0, least(1.0, corr({a}::DOUBLE, {b}::DOUBLE)))", L.REPORT_DIGITS)} END AS r FROM cleaned"
+        f"THEN greatest(-1.0, least(1.0, corr({a}::DOUBLE, {b}::DOUBLE))) END AS r FROM cleaned"
     )
 
 
@@ -108,7 +107,7 @@ CORRELATION_MATRIX_SQL = CLEANED_CTE_SQL + "\nUNION ALL\n".join(
 
 _SUMMARY_CTE_SQL = CLEANED_CTE_SQL + f""",
 summary AS (
-  SELECT category, CAST(sum(installs) AS BIGINT) AS total_installs, {round_significant_sql("avg(rating)", L.REPORT_DIGITS)} AS avg_rating
+  SELECT category, CAST(sum(installs) AS BIGINT) AS total_installs, avg(rating) AS avg_rating
   FROM cleaned GROUP BY category
 )
 """
@@ -145,9 +144,9 @@ TOP_BY_INSTALLS_SQL = _TOP_CTE_SQL + "SELECT * FROM top_installs"
 TOP_BY_RATING_SQL = _TOP_CTE_SQL + "SELECT * FROM top_rating"
 TOP_RATED_CATEGORIES_SQL = _TOP_CTE_SQL + "SELECT position, app, rating, category FROM top_rating"
 TOP_APP_MEANS_SQL = _TOP_CTE_SQL + f"""
-SELECT 'installs' AS measure, app, {round_significant_sql("avg(installs::DOUBLE)", L.REPORT_DIGITS)} AS mean_value FROM top_installs GROUP BY app
+SELECT 'installs' AS measure, app, avg(installs::DOUBLE) AS mean_value FROM top_installs GROUP BY app
 UNION ALL
-SELECT 'rating' AS measure, app, {round_significant_sql("avg(rating)", L.REPORT_DIGITS)} AS mean_value FROM top_rating GROUP BY app
+SELECT 'rating' AS measure, app, avg(rating) AS mean_value FROM top_rating GROUP BY app
 """
 
 # ---------------------------------------------------------------- reports
@@ -176,18 +175,12 @@ def rating_histogram_include_lowest(spark: SparkSession, tables_dir: str) -> Dat
 
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson matrix of rating, reviews and size, each pair over its pairwise-complete rows."""
-    return round_correlations(S.correlation_matrix(L.cleaned_listings(spark, tables_dir), CORRELATED_COLUMNS))
-
-
-def round_correlations(matrix: DataFrame) -> DataFrame:
-    """Report form of a correlation matrix: r to ``REPORT_DIGITS`` significant digits."""
-    return matrix.withColumn("r", round_significant("r", L.REPORT_DIGITS))
+    return S.correlation_matrix(L.cleaned_listings(spark, tables_dir), CORRELATED_COLUMNS)
 
 
 def summarize_categories(cleaned: DataFrame) -> DataFrame:
     """(category, total_installs, avg_rating) per category value, null category one group."""
-    summary = S.group_summary(cleaned, "category", "installs", "rating", "total_installs", "avg_rating")
-    return summary.withColumn("avg_rating", round_significant("avg_rating", L.REPORT_DIGITS))
+    return S.group_summary(cleaned, "category", "installs", "rating", "total_installs", "avg_rating")
 
 
 def rank_categories(summary: DataFrame) -> DataFrame:
@@ -248,7 +241,7 @@ def top_rated_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _app_means(top: DataFrame, measure: str) -> DataFrame:
-    mean = round_significant(F.avg(F.col(measure).cast("double")), L.REPORT_DIGITS)
+    mean = F.avg(F.col(measure).cast("double"))
     return top.groupBy("app").agg(mean.alias("mean_value")).select(
         F.lit(measure).alias("measure"), "app", "mean_value"
     )
@@ -281,3 +274,43 @@ def sample_prices(raw: DataFrame, n: int, seed: int) -> DataFrame:
 def random_sample(spark: SparkSession, tables_dir: str, seed: int = SAMPLE_SEED, n: int = SAMPLE_SIZE) -> DataFrame:
     """Ten cleaned prices at random without replacement, nulls included, fixed by ``seed``."""
     return sample_prices(L.read_listings(spark, tables_dir), n, seed)
+
+
+PRICE_SUMMARY_BY_TYPE_SQL = CLEANED_CTE_SQL + """
+SELECT type, CAST(count(*) AS BIGINT) AS n_listings, CAST(count(price) AS BIGINT) AS n_prices,
+  CAST(count(*) FILTER (WHERE price > 0) AS BIGINT) AS n_above_zero, avg(price) AS mean_price, max(price) AS max_price
+FROM cleaned GROUP BY type
+"""
+
+GENRE_SPLIT_COUNTS_SQL = CLEANED_CTE_SQL + """,
+parts AS (
+  SELECT unnest(CASE WHEN genre IS NULL THEN [NULL] ELSE list_distinct(string_split(genre, ';')) END) AS genre FROM cleaned
+)
+SELECT genre, CAST(count(*) AS BIGINT) AS n_listings, count(*)::DOUBLE / (SELECT count(*) FROM cleaned) AS share
+FROM parts GROUP BY genre
+"""
+
+
+def price_summary_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned prices per app type: shows paid listings without a price and free ones with one."""
+    price = F.col("price")
+    return L.cleaned_listings(spark, tables_dir).groupBy("type").agg(
+        F.count(F.lit(1)).alias("n_listings"),
+        F.count(price).alias("n_prices"),
+        F.count_if(price > 0).alias("n_above_zero"),
+        F.avg(price).alias("mean_price"),
+        F.max(price).alias("max_price"),
+    )
+
+
+def genre_split_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned listings per single genre, values split at ';', with the share of all cleaned listings.
+
+    Rows are counted per genre value first, so only one row per value is split.
+    """
+    values = L.cleaned_listings(spark, tables_dir).groupBy("genre").agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy(F.lit(1)))
+    parts = F.when(F.col("genre").isNull(), F.array(F.lit(None).cast("string"))).otherwise(F.array_distinct(F.split("genre", ";")))
+    single = values.select("n", total.alias("total"), F.explode(parts).alias("genre"))
+    counted = single.groupBy("genre").agg(F.sum("n").alias("n_listings"), F.max("total").alias("total"))
+    return counted.select("genre", "n_listings", (F.col("n_listings") / F.col("total")).alias("share"))

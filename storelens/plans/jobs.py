@@ -18,7 +18,7 @@ from storelens.operators.profiling import column_profile
 from storelens.plans import listings as L
 from storelens.session import output_root
 from storelens.sources.csv_lines import parse_csv_lines
-from storelens.sources.files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, read_csv, read_table
+from storelens.sources.files import CSV_COPY_OPTIONS, CSV_WRITE_OPTIONS, read_csv, read_table
 from storelens.sources.versions import read_latest, write_version
 
 # Delivered CSV lines: one row per text line of a delivered file.
@@ -81,7 +81,7 @@ def write_clean_copies(cleaned: DataFrame, parquet_dir: str, csv_dir: str) -> Da
 
 def read_clean_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
     """Read the latest headed CSV copy of the cleaned table back with the cleaned schema."""
-    return read_latest(spark, csv_dir, L.CLEAN_SCHEMA, fmt="csv", options=CSV_READ_OPTIONS)
+    return read_latest(spark, csv_dir, L.CLEAN_SCHEMA, fmt="csv", options=CSV_COPY_OPTIONS)
 
 
 def write_clean(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -53,11 +53,6 @@ INSTALL_STRIP = ",+"
 # The app type given to listings delivered without one.
 UNKNOWN_TYPE = "Unknown"
 
-# Significant digits of floating aggregates (means, deviations, correlations) in
-# the reports: summing doubles in a different order (another partitioning,
-# another engine) changes the last bits, so reports round them away.
-REPORT_DIGITS = 10
-
 # Half-point rating bins: edges and the labels charted for them.
 RATING_EDGES = (1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
 RATING_LABELS = ("1.0 - 1.5", "1.6 - 2.0", "2.1 - 2.5", "2.6 - 3.0", "3.1 - 3.5", "3.6 - 4.0", "4.1 - 4.5", "4.6 - 5.0")

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storelens.operators import profiling as P
 from storelens.operators.ranking import preview
-from storelens.functions import round_significant, round_significant_sql
 from storelens.plans import listings as L
+from storelens.sources.files import read_table
 from storelens.plans.cleaning import CLEANED_CTE_SQL
 
 CLEAN_DOUBLE_COLUMNS = tuple(c for c, t in L.CLEAN_TYPES.items() if t.simpleString() == "double")
@@ -63,8 +63,8 @@ FROM app_listings"""
 )
 DESCRIBE_NUMERIC_SQL = CLEANED_CTE_SQL + _union(
     [
-        f"SELECT '{c}' AS column_name, CAST(count({c}) AS BIGINT) AS n, {round_significant_sql(f"avg({c}::DOUBLE)", L.REPORT_DIGITS)} AS mean, "
-        f"CASE WHEN count({c}) >= 2 THEN {round_significant_sql(f"stddev_samp({c}::DOUBLE)", L.REPORT_DIGITS)} END AS stddev, "
+        f"SELECT '{c}' AS column_name, CAST(count({c}) AS BIGINT) AS n, avg({c}::DOUBLE) AS mean, "
+        f"CASE WHEN count({c}) >= 2 THEN stddev_samp({c}::DOUBLE) END AS stddev, "
         f"min({c}::DOUBLE) AS min, max({c}::DOUBLE) AS max FROM cleaned"
         for c in L.NUMERIC_COLUMNS
     ]
@@ -90,13 +90,13 @@ CLEAN_MISSING_COUNTS_SQL = CLEANED_CTE_SQL + _union(
 
 def schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Column names and types of the raw and the cleaned listing table, in column order."""
-    raw = L.read_listings(spark, tables_dir)
-    return P.schema_report(spark, {"raw": raw, "clean": L.clean_listings_frame(raw)})
+    raw = read_table(spark, L.listings_path(tables_dir))  # the types that the table itself states
+    return P.schema_report(spark, {"raw": raw, "clean": L.cleaned_listings(spark, tables_dir)})
 
 
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and columns of the raw listing table."""
-    return P.table_shape(L.read_listings(spark, tables_dir))
+    return P.table_shape(read_table(spark, L.listings_path(tables_dir)))
 
 
 def distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,14 +124,9 @@ def raw_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.column_profile(L.read_listings(spark, tables_dir))
 
 
-def round_description(described: DataFrame) -> DataFrame:
-    """Report form of ``describe_numeric``: mean and stddev to ``REPORT_DIGITS`` significant digits."""
-    return described.withColumns({c: round_significant(c, L.REPORT_DIGITS) for c in ("mean", "stddev")})
-
-
 def describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, sample stddev, min and max of the five numeric cleaned columns."""
-    return round_description(P.describe_numeric(L.cleaned_listings(spark, tables_dir), L.NUMERIC_COLUMNS))
+    return P.describe_numeric(L.cleaned_listings(spark, tables_dir), L.NUMERIC_COLUMNS)
 
 
 def clean_missing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

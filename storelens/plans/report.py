@@ -20,7 +20,6 @@ from storelens.operators import AggregateReport, fused_aggregate
 from storelens.plans import analysis as A
 from storelens.plans import listings as L
 from storelens.plans.jobs import run_listing_clean_job
-from storelens.plans.profiles import round_description
 from storelens.session import output_root
 from storelens.sources.files import read_table
 from storelens.sources.versions import latest_version, write_version
@@ -42,13 +41,9 @@ def fused_reports(cleaned: DataFrame) -> dict[str, AggregateReport]:
     }
 
 
-# Report form of the fused reports (floating values rounded as in the single reports).
-FINISH = {"describe_numeric": round_description, "correlation_matrix": A.round_correlations}
-
-
 def listing_reports(cleaned: DataFrame, seed: int = A.SAMPLE_SEED) -> dict[str, DataFrame]:
     """Every report over an already cleaned listing table, by name (all lazy, each its own scan)."""
-    reports = {name: FINISH.get(name, lambda d: d)(part.run(cleaned)) for name, part in fused_reports(cleaned).items()}
+    reports = {name: part.run(cleaned) for name, part in fused_reports(cleaned).items()}
     reports.update(_grouped_reports(cleaned, seed))
     return reports
 
@@ -80,7 +75,7 @@ def run_listing_report(raw: DataFrame, out_dir: str, seed: int = A.SAMPLE_SEED)
 
     parts = fused_reports(cleaned)
     aggregates = read_table(spark, write_version(fused_aggregate(cleaned, parts), f"{out_dir}/aggregates"))
-    reports = {name: FINISH.get(name, lambda d: d)(part.rows(aggregates)) for name, part in parts.items()}
+    reports = {name: part.rows(aggregates) for name, part in parts.items()}
     reports.update(_grouped_reports(cleaned, seed))
     for name, report in reports.items():
         written[name] = write_version(report.coalesce(1), f"{out_dir}/{name}")

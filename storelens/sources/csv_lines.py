@@ -36,6 +36,9 @@ def parse_csv_lines(
     columns are carried in front of the parsed fields.
     """
     data = lines.filter((F.col(line_no_column) > F.lit(header_lines)) & (F.length(line_column) > 0))
+    # Surplus fields are cut off first: the parser gives up on lines of many thousand fields.
+    fields = r'^(?:(?:"[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)(?:,|$)){1,%d}' % len(schema.fields)
+    data = data.withColumn(line_column, F.regexp_extract(line_column, fields, 0))
     parsed = data.select(*keep, F.from_csv(F.col(line_column), schema.simpleString(), CSV_OPTIONS).alias("_f"))
     return parsed.select(
         *keep, *[F.nullif(F.col("_f")[f.name], F.lit("")).alias(f.name) for f in schema.fields]

@@ -9,7 +9,10 @@ from pyspark.sql.types import StructType
 # a header line, and text kept exactly as it stands.
 # Spark's CSV writer trims leading and trailing white space unless told not to.
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "mode": "PERMISSIVE", **_KEEP_SPACES}
+CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "maxColumns": "1000000", **_KEEP_SPACES}
+# Our own copies may hold line breaks inside quoted fields.  Delivered files are read line by line,
+# so that an unclosed quote spoils one line and large files split.
+CSV_COPY_OPTIONS = {**CSV_READ_OPTIONS, "multiLine": "true"}
 CSV_WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "escapeQuotes": "true", "quoteAll": "false", **_KEEP_SPACES}
 
 

@@ -29,9 +29,10 @@ def read_line_deliveries(spark: SparkSession, landing_dir: str, max_files_per_tr
     """Stream of delivered line records from ``landing_dir``, files taken in arrival order.
 
     The file source picks up files oldest first and remembers every file it
-    has taken in its checkpoint, so files arriving late are still read, once.
+    has taken in its checkpoint, so files arriving late are still read, once,
+    however old their dates are.
     """
-    reader = spark.readStream.schema(LINES_SCHEMA).option("latestFirst", "false")
+    reader = spark.readStream.schema(LINES_SCHEMA).option("latestFirst", "false").option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
     return reader.parquet(landing_dir)
@@ -44,12 +45,12 @@ def row_key(columns=L.RAW_COLUMNS):
     field boundaries all stay distinct; dedup state then holds 32 bytes per
     distinct row instead of the row itself.
     """
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256))
 
 
 def _first_occurrences(key_column: str):
     def keep_first(batches):
-        seen: set[str] = set()
+        seen: set[bytes] = set()
         for batch in batches:
             keys = batch.column(batch.schema.get_field_index(key_column)).to_pylist()
             keep = []
@@ -123,7 +124,7 @@ def start_category_totals(
     totals = summarize_categories(listings)
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        write_version(batch.coalesce(1), summary_dir)
+        write_version(batch.repartition(1), summary_dir)  # after the totals, which keep their own tasks
 
     writer = (
         totals.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint_dir)

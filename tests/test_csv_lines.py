@@ -6,9 +6,12 @@ import csv
 import datetime as dt
 
 import pytest
+from pyspark.sql.types import StringType, StructField, StructType
 
 from storelens.plans import jobs
 from storelens.plans import listings as L
+from storelens.sources.csv_lines import parse_csv_lines
+from storelens.sources.files import read_csv
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -74,3 +77,17 @@ def test_read_listing_csv_with_and_without_inference(spark, scratch):
     )
     inferred = jobs.read_listing_csv(spark, f"{scratch}/f", infer_types=True)
     assert dict(inferred.dtypes)["Rating"] == "double" and inferred.count() == 2
+
+
+def test_very_wide_line_keeps_its_first_fields(spark):
+    lines = [("f", 1, "a,b"), ("f", 2, "x,y" + ",z" * 60_000), ("f", 3, 'p,"q,""r"""')]
+    df = spark.createDataFrame(lines, "file_name string, line_no int, line string")
+    got = parse_csv_lines(df, StructType([StructField("a", StringType()), StructField("b", StringType())]))
+    assert [tuple(r) for r in got.orderBy("line_no").collect()] == [("f", 2, "x", "y"), ("f", 3, "p", 'q,"r"')]
+
+
+def test_unclosed_quote_spoils_only_its_own_line(spark, scratch):
+    folder = f"{scratch}/files"
+    spark.createDataFrame([("a,b\nx,\"open,1\ny,2\nz,3",)], "value string").coalesce(1).write.text(folder)
+    rows = read_csv(spark, folder, StructType([StructField("a", StringType()), StructField("b", StringType())])).collect()
+    assert [r["a"] for r in rows] == ["x", "y", "z"]

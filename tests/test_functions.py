@@ -87,16 +87,3 @@ def test_is_missing_by_type(spark):
     types = {f.name: f.dataType for f in df.schema.fields}
     row = df.agg(*[F.count_if(is_missing(F.col(c), types[c])).alias(c) for c in df.columns]).first()
     assert (row.s, row.d, row.l) == (2, 2, 2)
-
-
-def test_round_significant(spark):
-    from storelens.functions import round_significant, round_significant_sql
-
-    values = [4.132780761172123, 28455493.835376382, -0.028377968441076765, 0.0, None, 1.0]
-    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double")
-    got = [r[0] for r in df.orderBy("i").select(round_significant(F.col("v"), 10)).collect()]
-    assert got == [4.132780761, 28455493.84, -0.02837796844, 0.0, None, 1.0]
-    import duckdb
-
-    sql = ", ".join(round_significant_sql(f"{v}::DOUBLE", 10) for v in values if v is not None)
-    assert list(duckdb.sql(f"SELECT {sql}").fetchall()[0]) == [v for v in got if v is not None]

@@ -195,3 +195,12 @@ def test_distributed_positions_match_a_global_window(spark):
     expected = ranking.with_positions(df, order).select("k", "position").collect()
     assert sorted((r.k, r.position) for r in got) == sorted((r.k, r.position) for r in expected)
     assert sorted(r.position for r in got) == list(range(1, 5001))
+
+
+def test_correlation_of_overflowing_values_is_null(spark):
+    rows = [(1.0, 2.0, 5.0), (2.0, 1e200, 3.0), (3.0, 4.0, 4.0), (4.0, 5.0, 1.0)]
+    for odd in (1e200, float("inf")):
+        df = spark.createDataFrame([(a, odd if b == 1e200 else b, c) for a, b, c in rows], "a double, b double, c double")
+        r = {(x["col_a"], x["col_b"]): x["r"] for x in stats.correlation_matrix(df, ["a", "b", "c"]).collect()}
+        assert r["a", "b"] is None and r["b", "c"] is None
+        assert abs(r["a", "c"] + 0.8315218406202999) < 1e-12
