@@ -309,8 +309,8 @@ def genre_split_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     Rows are counted per genre value first, so only one row per value is split.
     """
     values = L.cleaned_listings(spark, tables_dir).groupBy("genre").agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy(F.lit(1)))
+    values = values.withColumn("total", F.sum("n").over(Window.partitionBy(F.lit(1))))  # before rows multiply
     parts = F.when(F.col("genre").isNull(), F.array(F.lit(None).cast("string"))).otherwise(F.array_distinct(F.split("genre", ";")))
-    single = values.select("n", total.alias("total"), F.explode(parts).alias("genre"))
+    single = values.select("n", "total", F.explode(parts).alias("genre"))
     counted = single.groupBy("genre").agg(F.sum("n").alias("n_listings"), F.max("total").alias("total"))
     return counted.select("genre", "n_listings", (F.col("n_listings") / F.col("total")).alias("share"))
