@@ -30,7 +30,7 @@ from storelens.llm._ragged import take
 
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 DECODED_AT_ONCE = 1 << 18  # ids, so that work arrays stay small
 
 

@@ -38,14 +38,15 @@ BOILERPLATE = re.compile(
     re.I,
 )
 COMMENTS = re.compile(r"comment|repl|disqus", re.I)
-LEAST_TAG_COST = -0.1
+LEAST_TAG_COST, MARKED_TAG_COST = -0.1, -0.0001
 
 
 def read_page(page: str) -> tuple[list[tuple[str, int, str]], bool]:
     """The page as items (kind, number of words, text), tags having kind ``<name>``; and whether it names its main element.
 
     Text kinds: ``text``, ``link`` (inside a link), ``outside`` (outside the main
-    element of a page that has one) and ``left_out``.
+    element of a page that has one), ``left_out``, and ``skipped`` (left out, but inside
+    the main element, so it says nothing about where the article ends).
     """
     items: list[tuple[str, int, str]] = []
     stack: list[tuple[str, bool, bool]] = []  # open containers: name, left out, reader comments
@@ -53,7 +54,7 @@ def read_page(page: str) -> tuple[list[tuple[str, int, str]], bool]:
 
     def text(piece: str) -> None:
         if piece:
-            kind = "left_out" if stack and stack[-1][1] else "outside" if marked and not inner else "link" if link else "text"
+            kind = ("skipped" if inner else "left_out") if stack and stack[-1][1] else "outside" if marked and not inner else "link" if link else "text"
             items.append((kind, len(piece.split()), html.unescape(piece) if "&" in piece else piece))
 
     for m in TOKEN.finditer(page):
@@ -127,15 +128,15 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     items, marked = read_page(page or "")
     best, span, total, start = 0.0, (0, 0), 0.0, 0
     for i, (kind, n, _) in enumerate(items):
-        if kind[0] != "<":
+        if kind[0] == "<":  # where the main element is named, words outside it already mark its ends
+            total += MARKED_TAG_COST if marked else weights.get(kind, weights["<>"])
+        elif kind != "skipped":
             total += weights[kind] * n
-        else:  # where the main element is named, words outside it already mark its ends
-            total += LEAST_TAG_COST if marked else weights.get(kind, weights["<>"])
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:
             best, span = total, (start, i + 1)
-    return " ".join("".join(t for kind, _, t in items[span[0] : span[1]] if kind not in ("outside", "left_out")).split())
+    return " ".join("".join(t for kind, _, t in items[span[0] : span[1]] if kind not in ("outside", "left_out", "skipped")).split())
 
 
 def extract_pages(pages: DataFrame, weights: dict[str, float]) -> DataFrame:
