@@ -4,6 +4,7 @@ All of them are built from Spark's own expressions, so they stay inside
 whole-stage code generation and behave the same with ANSI mode on or off.
 """
 
+from storelens.functions.dates import DATE_FORMATS, parse_written_date, written_date_format
 from storelens.functions.missing import is_missing
 from storelens.functions.numbers import (
     PLAIN_NUMBER,
@@ -17,6 +18,7 @@ from storelens.functions.numbers import (
 from storelens.functions.recode import fill_null, recode
 
 __all__ = [
+    "DATE_FORMATS",
     "PLAIN_NUMBER",
     "WHOLE_NUMBER",
     "fill_null",
@@ -26,5 +28,7 @@ __all__ = [
     "parse_number",
     "parse_scaled",
     "parse_whole",
+    "parse_written_date",
     "recode",
+    "written_date_format",
 ]

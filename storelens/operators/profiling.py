@@ -51,18 +51,38 @@ def _distinct_expr(name: str):
     return F.count_distinct(c) + F.coalesce(F.max(F.when(c.isNull(), F.lit(1)).otherwise(F.lit(0))), F.lit(0)).cast("long")
 
 
+def _value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """One row: rows ``_n``, and distinct values ``_d{i}`` (null being one) and missing values ``_m{i}`` of each column.
+
+    Text columns are unpivoted to (column, value) pairs, counted per task before
+    the one shuffle and again by column; values of other types cannot share a
+    column and are counted in one aggregate.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    if any(types[c] != StringType() for c in columns):
+        return df.agg(
+            F.count(F.lit(1)).alias("_n"),
+            *[F.count_if(is_missing(colref(c), types[c])).alias(f"_m{i}") for i, c in enumerate(columns)],
+            *[_distinct_expr(c).alias(f"_d{i}") for i, c in enumerate(columns)],
+        )
+    pairs = df.select(F.inline(F.array(*[F.struct(F.lit(i).alias("i"), colref(c).alias("value")) for i, c in enumerate(columns)])))
+    values = pairs.groupBy("i", "value").agg(F.count(F.lit(1)).alias("n"))
+    missing = F.when(is_missing(F.col("value"), StringType()), F.col("n")).otherwise(F.lit(0))
+    measures = values.groupBy("i").agg(F.sum("n").alias("_n"), F.sum(missing).alias("_m"), F.count(F.lit(1)).alias("_d"))
+    of = lambda name, i: F.coalesce(F.max(F.when(F.col("i") == i, F.col(name))), F.lit(0).cast("long"))
+    return measures.agg(of("_n", 0).alias("_n"), *[of(name, i).alias(f"{name}{i}") for i in range(len(columns)) for name in ("_m", "_d")])
+
+
 def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Exact distinct values per column, null counting as one value: (column_name, n_distinct).
 
-    All columns are counted in one aggregate.  Spark plans it as an Expand
-    followed by a map-side partial distinct and one shuffle, so a value that
-    repeats many times in a partition is shuffled once per partition.
+    All columns are counted in one scan; a value that repeats many times in a
+    partition is shuffled once per partition.
     """
     columns = list(columns or df.columns)
     require_comparable(df, columns, "distinct_counts")
-    agg = df.agg(*[_distinct_expr(c).alias(f"_d{i}") for i, c in enumerate(columns)])
     return rows_to_frame(
-        agg,
+        _value_counts(df, columns),
         [F.struct(F.lit(c).alias("column_name"), F.col(f"_d{i}").alias("n_distinct")) for i, c in enumerate(columns)],
     )
 
@@ -71,11 +91,8 @@ def duplicate_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Da
     """Columns holding some value (null included) more than once: (column_name)."""
     columns = list(columns or df.columns)
     require_comparable(df, columns, "duplicate_columns")
-    agg = df.agg(
-        F.count(F.lit(1)).alias("_n"), *[_distinct_expr(c).alias(f"_d{i}") for i, c in enumerate(columns)]
-    )
     flagged = rows_to_frame(
-        agg,
+        _value_counts(df, columns),
         [
             F.struct(F.lit(c).alias("column_name"), (F.col(f"_d{i}") < F.col("_n")).alias("dup"))
             for i, c in enumerate(columns)
@@ -151,7 +168,7 @@ def missing_report(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
 
 
 def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Full per-column profile in one aggregate.
+    """Full per-column profile in one scan.
 
     Columns: position, column_name, data_type, n_rows, n_distinct (null a
     value), has_duplicates, n_missing, n_present, pct_missing (0 when nothing
@@ -161,11 +178,7 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     require_comparable(df, columns, "column_profile")
     fields = {f.name: f for f in df.schema.fields}
     positions = {name: i + 1 for i, name in enumerate(df.columns)}
-    agg = df.agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.count_if(is_missing(colref(c), fields[c].dataType)).alias(f"_m{i}") for i, c in enumerate(columns)],
-        *[_distinct_expr(c).alias(f"_d{i}") for i, c in enumerate(columns)],
-    )
+    agg = _value_counts(df, columns)
     n = F.col("_n")
     return rows_to_frame(
         agg,

@@ -190,3 +190,8 @@ def invalid_reviews_quarantine(spark: SparkSession, tables_dir: str, out_dir: st
     out_dir = out_dir or output_root(spark, "invalid_reviews_quarantine")
     rejected = L.rejected_rows(dedup_ops.dedup_rows(_raw(spark, tables_dir)))
     return read_table(spark, write_version(rejected, out_dir), L.RAW_SCHEMA)
+
+
+def shifted_row_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw listing row, realigned where it lost its category (see ``listings.realign_shifted_rows``)."""
+    return L.realign_shifted_rows(L.read_listings(spark, tables_dir))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
+from storelens.functions import parse_written_date, written_date_format
 from storelens.operators.dedup import dedup_rows
 from storelens.operators.profiling import column_profile
 from storelens.plans import listings as L
@@ -45,6 +46,23 @@ def _field_sql(i: int) -> str:
     )
 
 
+# The last-updated parse in plain SQL: the format is told by its separators, the day checked by the cast.
+LAST_UPDATED_PARSE_SQL = r"""
+WITH written AS (
+    SELECT last_updated AS raw, trim(last_updated, ' ') AS t,
+           CASE WHEN regexp_full_match(t, '[A-Za-z]+ [0-9]{1,2}, [0-9]{4}') THEN 'Month D, YYYY'
+                WHEN regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN 'YYYY-MM-DD'
+                WHEN regexp_full_match(t, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN 'DD/MM/YYYY' END AS f
+    FROM app_listings
+), dated AS (
+    SELECT raw, f, CAST(CASE f WHEN 'Month D, YYYY' THEN try_strptime(t, '%B %-d, %Y')
+                               WHEN 'YYYY-MM-DD' THEN try_strptime(t, '%Y-%m-%d')
+                               WHEN 'DD/MM/YYYY' THEN try_strptime(t, '%d/%m/%Y') END AS DATE) AS d
+    FROM written
+)
+SELECT raw AS raw_last_updated, d AS last_updated, CASE WHEN d IS NOT NULL THEN f END AS format FROM dated
+"""
+
 LISTING_CSV_INGEST_SQL = (
     "SELECT file_name, line_no, "
     + ", ".join(f"{_field_sql(i + 1)} AS {c}" for i, c in enumerate(L.RAW_COLUMNS))
@@ -132,6 +150,21 @@ def listing_clean_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     return run_listing_clean_job(L.read_listings(spark, tables_dir), out_dir)
 
 
+def last_updated_parse(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Last-updated text of every raw listing as a date: raw_last_updated, last_updated and the format it is written in.
+
+    Text in no known format, and days the calendar lacks, have neither date nor
+    format.  The number of rows per format (null being one) is written as a new
+    version of the table at ``out_dir``/formats.
+    """
+    text = L.read_listings(spark, tables_dir).select(F.col("last_updated").alias("raw_last_updated"))
+    dated = text.withColumn("last_updated", parse_written_date("raw_last_updated"))
+    parsed = dated.withColumn("format", F.when(F.col("last_updated").isNotNull(), written_date_format("raw_last_updated")))
+    counts = parsed.groupBy("format").agg(F.count("*").alias("n_rows"))
+    write_version(counts, f"{out_dir or output_root(spark, 'last_updated_parse')}/formats")
+    return parsed
+
+
 def read_listing_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
     """Read delivered listing CSV files: the header line of each file is skipped, fields map by position.
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from storelens.functions import fill_null, parse_money, parse_number, parse_scaled, parse_whole, recode
+from storelens.functions import fill_null, parse_money, parse_number, parse_scaled, parse_whole, parse_written_date, recode
 from storelens.operators.dedup import dedup_rows
 from storelens.sources.files import read_table
 
@@ -121,6 +121,18 @@ def clean_rows(df: DataFrame) -> DataFrame:
     return typed.filter(F.col("reviews").isNotNull())
 
 
+def realign_shifted_rows(raw: DataFrame) -> DataFrame:
+    """Raw rows with those that lost their category moved back into place, and ``shifted`` telling which they are.
+
+    Without its category, every later value of a row sits one column too far
+    left: the date stands under genre and last_updated is null.  Such a row
+    gets a null category, and each value returns to its own column as it is.
+    """
+    shifted = F.col("last_updated").isNull() & parse_written_date("genre").isNotNull()
+    moved = {"category": F.lit(None).cast("string")} | {c: F.col(before) for before, c in zip(RAW_COLUMNS[1:], RAW_COLUMNS[2:])}
+    return raw.select(*[(F.when(shifted, moved[c]).otherwise(F.col(c)) if c in moved else F.col(c)).alias(c) for c in RAW_COLUMNS], shifted.alias("shifted"))
+
+
 def clean_listings_frame(raw: DataFrame) -> DataFrame:
     """Deduplicate whole raw rows, then clean them (see ``clean_rows``)."""
     return clean_rows(dedup_rows(raw.select(*RAW_COLUMNS)))
