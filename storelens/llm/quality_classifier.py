@@ -4,7 +4,8 @@ A document is a bag of passages of 64 words.  Every passage gets surface
 features (word lengths, symbols, capitals, digits, repetition) and is encoded by
 a small layer; gated attention weighs the passages, and the weighted sum is
 scored.  Only documents carry labels: the attention learns which passages
-decide them.  Training runs on a bounded sample with NumPy; scoring streams
+decide them.  Training runs on a bounded sample with NumPy, in small batches of
+documents, so its time does not depend on the sample's size; scoring streams
 every whole text through Arrow batches.
 """
 
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.llm._hashing import hash_words, slices
+from storelens.llm._ragged import take
 
 PASSAGE = 64
 HIDDEN = 16
@@ -82,15 +84,24 @@ def _forward(x: np.ndarray, first: np.ndarray, w: dict[str, np.ndarray]) -> dict
     return {"h": h, "t": t, "g": g, "a": a, "z": z, "p": 1 / (1 + np.exp(-np.clip(z @ w["score"] + w["score_bias"], -30, 30)))}
 
 
-def train(x: np.ndarray, first: np.ndarray, y: np.ndarray, steps: int = 600, rate: float = 0.01, decay: float = 1e-4) -> Model:
-    """Fit encoder, gated attention and score together by gradient descent on the documents' log loss."""
+def train(x: np.ndarray, first: np.ndarray, y: np.ndarray, steps: int = 1200, batch: int = 256, rate: float = 0.01, decay: float = 1e-4) -> Model:
+    """Fit encoder, gated attention and score together by gradient descent on the documents' log loss.
+
+    Each step takes ``batch`` documents, in an order drawn anew for every pass over them.
+    """
     mean, scale = x.mean(0), x.std(0) + 1e-3
-    x, counts, rng = (x - mean) / scale, np.diff(first), np.random.default_rng(7)
+    all_x, all_first, all_y, rng = (x - mean) / scale, first, y, np.random.default_rng(7)
     shapes = {"encode": (x.shape[1], HIDDEN), "encode_bias": (HIDDEN,), "attend": (HIDDEN, HIDDEN), "gate": (HIDDEN, HIDDEN), "pick": (HIDDEN,), "score": (HIDDEN,), "score_bias": (1,)}
     w = {k: rng.normal(0, 0.3, s) if len(s) > 1 or k in ("pick", "score") else np.zeros(s) for k, s in shapes.items()}
     moment, square = {k: np.zeros(s) for k, s in shapes.items()}, {k: np.zeros(s) for k, s in shapes.items()}
-    balance = np.where(y == 1, 0.5 / max(y.mean(), 1e-6), 0.5 / max(1 - y.mean(), 1e-6)) / len(y)
+    weight = np.where(y == 1, 0.5 / max(y.mean(), 1e-6), 0.5 / max(1 - y.mean(), 1e-6))
+    queue = np.zeros(0, np.int64)
     for step in range(1, steps + 1):
+        if not len(queue):
+            queue = rng.permutation(len(all_y))
+        rows, queue = queue[:batch], queue[batch:]
+        x, first = take(all_x, all_first, rows)
+        y, counts, balance = all_y[rows], np.diff(first), weight[rows] / len(rows)
         f = _forward(x, first, w)
         h, t, g, a = f["h"], f["t"], f["g"], f["a"]
         error = (f["p"] - y) * balance
@@ -104,7 +115,7 @@ def train(x: np.ndarray, first: np.ndarray, y: np.ndarray, steps: int = 600, rat
             grad = grad + decay * w[k]
             moment[k] = 0.9 * moment[k] + 0.1 * grad
             square[k] = 0.999 * square[k] + 0.001 * grad * grad
-            w[k] = w[k] - rate * (moment[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.999**step)) + 1e-8)
+            w[k] = w[k] - rate * (1 - step / (steps + 1)) * (moment[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.999**step)) + 1e-8)
     return Model(mean, scale, w)
 
 
