@@ -25,6 +25,7 @@ BITS = 64
 PAIR = (1 << 32) + 1  # one bit for each of the two counters in a long
 MAX_WEIGHT = 8
 BLOCKS = (13, 13, 13, 13, 12)
+NO_ID = -(1 << 63)  # stands for a null id while documents are joined by it
 
 
 def fingerprint_texts(texts: DataFrame, keys: list[str]) -> DataFrame:
@@ -57,17 +58,20 @@ def with_edited_text(docs: DataFrame) -> DataFrame:
 
     The next document is the one with the next larger doc_id, after the last the
     first; ``next_id`` names it.  Each document sends only the few characters its
-    predecessor needs.
+    predecessor needs.  Rows that share an id have the same next document; where their
+    texts differ, the smallest start counts for the document before them.
     """
     body = docs.select("doc_id", text_or_empty("text").alias("text"))
-    placed = distributed_positions(body.select("doc_id", F.floor(F.length("text") / 4).cast("int").alias("cut")), ["doc_id"])
+    cut = F.floor(F.length("text") / 4).cast("int")
+    placed = distributed_positions(body.groupBy("doc_id").agg(F.max(cut).alias("cut")), ["doc_id"])
     total = placed.count()
     before = placed.select(F.pmod(F.col("position"), F.lit(total)).alias("at"), F.col("doc_id").alias("previous_id"), F.col("cut").alias("wanted"))
     plan = placed.select("doc_id", (F.col("position") - 1).alias("at")).join(before, "at").drop("at")
     sent = body.join(plan, "doc_id")
     heads = sent.select(F.col("previous_id").alias("doc_id"), F.col("doc_id").alias("next_id"), F.left("text", F.col("wanted")).alias("head"))
-    kept = F.left("text", F.length("text") - F.floor(F.length("text") / 4).cast("int"))
-    return body.join(heads, "doc_id").select("doc_id", "text", F.concat(kept, "head").alias("edited"), "next_id")
+    heads = heads.groupBy("doc_id", "next_id").agg(F.min("head").alias("head"))
+    edited = F.concat(F.left("text", F.length("text") - cut), F.left("head", cut))
+    return body.join(heads, "doc_id").select("doc_id", "text", edited.alias("edited"), "next_id")
 
 
 def block_tables(fingerprints: DataFrame) -> DataFrame:
@@ -103,9 +107,10 @@ def fingerprint_documents(docs: DataFrame, every: int = 50) -> DataFrame:
     Columns: doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint (16 hex
     digits), near_edited, near_next (share of equal bits), and n_near: for documents
     whose id is divisible by ``every``, how many other documents' fingerprints lie
-    within three bits (null elsewhere).  Ids are taken to be unique.
+    within three bits (null elsewhere).  Repeated rows get a row each; texts that share an
+    id also share a fingerprint.  A null id counts as one smaller than all others.
     """
-    texts = with_edited_text(docs)
+    texts = with_edited_text(docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text"))
     variants = F.array(F.struct(F.lit(0).alias("part"), F.col("text").alias("text")), F.struct(F.lit(1).alias("part"), F.col("edited").alias("text")))
     prints = fingerprint_texts(texts.select("doc_id", F.inline(variants)), ["doc_id", "part"])
     info = texts.select("doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
@@ -121,13 +126,13 @@ def fingerprint_documents(docs: DataFrame, every: int = 50) -> DataFrame:
         .groupBy("fingerprint")
         .agg((F.sum("held") - 1).alias("n_near"))
     )
-    following = table.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next"))
+    following = table.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next")).distinct()
     digits = lambda c: F.lpad(F.lower(F.hex(c)), 16, "0")
     return (
         table.join(following, "next_id")
         .join(near, "fingerprint", "left")
         .select(
-            "doc_id",
+            F.nullif(F.col("doc_id"), F.lit(NO_ID)).alias("doc_id"),
             "n_chars",
             "edited_sha256",
             digits("fingerprint").alias("fingerprint"),

@@ -123,8 +123,8 @@ def _piece_text(text: Column, start: Column, length: Column, whole: Column) -> C
 def assemble(docs: DataFrame, pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """One row per bin: bin_id, n_words, doc_ids and the texts of its pieces, in slot order.
 
-    ``pieces`` come from ``pack`` over ``measured(docs)``; document ids are taken to be
-    unique.  A bin holds at most ``capacity`` words, so no row grows with the corpus.
+    ``pieces`` come from ``pack`` over ``measured(docs)``.  Of rows that repeat, each copy
+    keeps its place; documents without an id are left out.  A bin holds at most ``capacity`` words, so no row grows with the corpus.
     """
     joined = docs.select("doc_id", text_or_empty("text").alias("text")).join(pieces.where("bin_id is not null"), "doc_id")
     whole = (F.col("start") == 0) & (F.col("length") < capacity)
@@ -132,7 +132,7 @@ def assemble(docs: DataFrame, pieces: DataFrame, capacity: int = CAPACITY) -> Da
     return (
         joined.select("bin_id", part.alias("part"))
         .groupBy("bin_id")
-        .agg(F.sort_array(F.collect_list("part")).alias("parts"))
+        .agg(F.sort_array(F.array_distinct(F.collect_list("part"))).alias("parts"))
         .select(
             "bin_id",
             F.aggregate("parts", F.lit(0), lambda a, p: a + p["length"].cast("int")).alias("n_words"),

@@ -75,7 +75,7 @@ def archive_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         "record_id",
         F.col("response.refers_to").alias("refers_to_record"),
     ).checkpoint()  # small rows, used twice below; the archives are not parsed again
-    originals = captures.where(F.col("record_type") == "response").select(F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"))
+    originals = captures.where(F.col("record_type") == "response").select(F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to")).distinct()
     return captures.join(originals, "refers_to_record", "left").drop("refers_to_record", "record_id")
 
 

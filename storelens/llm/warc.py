@@ -58,8 +58,9 @@ def find_revisits(pages: DataFrame) -> DataFrame:
 def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z") -> None:
     """Write one transaction per page (page_id, url, html) to gzip WARC files under ``path``, which must not exist yet.
 
-    A null html is an empty payload; a null url leaves the target URI out.  Page ids
-    are taken to be unique.
+    A null html is an empty payload; a null url leaves the target URI out.  A row that
+    repeats is written again under the same record ids; a page without an id gets none.
+    Different pages are taken to have different ids.
     """
     html, pid = F.coalesce("html", F.lit("")), F.col("page_id")
     rows = pages.select("page_id", F.regexp_replace("url", r"[\r\n]+", "").alias("url"), html.alias("html")).join(find_revisits(pages), "page_id", "left")
@@ -151,10 +152,13 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
-    """One nested row per capture: its response or revisit, with the request and metadata concurrent to it (null where missing)."""
+    """One nested row per capture: its response or revisit, with the request and metadata concurrent to it (null where missing).
+
+    Requests and metadata that repeat are taken once, so a capture written twice gives two rows.
+    """
     own = [F.col(c) for c in ("record_id", "record_type", "refers_to", "target_uri", "payload_digest", "payload_bytes", "payload")]
     main = records.where(F.col("record_type").isin("response", "revisit")).select("record_id", F.struct(*own).alias("response"))
     part = lambda kind: records.where(F.col("record_type") == kind).select(
         F.col("concurrent_to").alias("record_id"), F.struct("record_id", "target_uri", "fields").alias(kind)
-    )
+    ).dropDuplicates(["record_id"])
     return main.join(part("request"), "record_id", "left").join(part("metadata"), "record_id", "left")

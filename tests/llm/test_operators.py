@@ -50,6 +50,16 @@ def test_fingerprints(documents):
         assert found[i]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
 
 
+def test_fingerprints_of_repeated_rows_and_missing_ids(documents):
+    texts = [" ".join(prose(i, 40)) for i in range(4)]
+    rows = [(1, texts[0]), (2, texts[1]), (2, texts[1]), (3, texts[2]), (None, texts[3])]
+    found = fingerprints.fingerprint_documents(documents(rows)).collect()
+    assert sorted((r["doc_id"] or 0) for r in found) == [0, 1, 2, 2, 3]
+    plain = {r["doc_id"]: r for r in fingerprints.fingerprint_documents(documents([(0, texts[3]), *rows[:2], rows[3]])).collect()}
+    for r in found:
+        assert all(r[c] == plain[r["doc_id"] or 0][c] for c in ("n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_next"))
+
+
 def test_block_tables_find_all_within_three_bits(spark):
     base = 0x0123456789ABCDEF
     values = [base, base ^ 1, base ^ (1 << 20 | 1 << 40), base ^ (1 << 5 | 1 << 30 | 1 << 60), base ^ 15, ~base]
@@ -86,6 +96,12 @@ def test_packing_keeps_everything_and_respects_conflicts(documents):
         assert sum(p["length"] for p in held) <= 200 and max(map(sources.count, sources)) <= 2 and len(set(clusters)) == len(clusters)
 
 
+def test_sequences_hold_every_copy_of_repeated_rows(documents):
+    docs = documents([(1, "a b c"), (1, "a b c"), (2, "d e"), (3, None)])
+    held = packing.assemble(docs, packing.pack(packing.measured(docs), capacity=10), capacity=10).collect()
+    assert sorted(t for r in held for t in r["texts"]) == ["a b c", "a b c", "d e"] and sum(r["n_words"] for r in held) == 8
+
+
 def test_main_text_without_boilerplate():
     weights = {"text": 1.5, "link": 0.2, "outside": -2.0, "left_out": -1.0, "<>": -0.5, "<p>": -0.1}
     page = "<nav><a>Home</a></nav><article><h1>T&amp;T</h1><p>Some  <b>bo</b>ld text</p><div class='ad'>Buy now</div><ul><li>x</ul></article><footer>f</footer>"
@@ -106,6 +122,13 @@ def test_archives_round_trip(spark, scratch):
         assert response["refers_to"] == (found[6]["record_id"] if i in (1, 2) else None)
 
 
+def test_archives_of_repeated_rows(spark, scratch):
+    rows = [(1, "http://a", "x" * 1200), (2, "http://b", "x" * 1200), (2, "http://b", "x" * 1200), (None, None, None)]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch}/repeated")
+    found = warc.assemble_captures(warc.read_records(spark, f"{scratch}/repeated")).collect()
+    assert sorted(r["response"]["record_type"] for r in found) == ["response", "response", "response", "revisit"]
+
+
 def test_classifier_ranks_held_out_documents(spark, documents):
     text = lambda i: " ".join(w + ("" if i % 2 else "%%%") for w in prose(i, 100, 5000))
     docs = documents([(i, text(i)) for i in range(10, 150)] + ODD)
