@@ -25,6 +25,10 @@ from storelens.sources.files import read_table
 from storelens.sources.versions import latest_version
 from storelens.streaming import ingest
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _raw(spark: SparkSession, args: argparse.Namespace):
     if args.csv:
@@ -54,6 +58,8 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"storelens-{args.command}").getOrCreate()
+    if args.command == "ingest" and spark.conf.get(STATE_STORE, None) in (None, DEFAULT_STORE):
+        spark.conf.set(STATE_STORE, ROCKSDB_STORE)  # dedup state grows with the distinct rows; keep it on disk
     if args.command == "report":
         print(json.dumps(run_listing_report(_raw(spark, args), args.out)))
     elif args.command == "clean":

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+import numpy as np
 import pyarrow as pa
 
 from storelens.plans import listings as L
@@ -50,26 +51,21 @@ def row_key(columns=L.RAW_COLUMNS):
 
 def _first_occurrences(key_column: str):
     def keep_first(batches):
-        seen: set[bytes] = set()
         for batch in batches:
-            keys = batch.column(batch.schema.get_field_index(key_column)).to_pylist()
-            keep = []
-            for k in keys:
-                keep.append(k not in seen)
-                seen.add(k)
-            yield batch.filter(pa.array(keep, type=pa.bool_()))
+            codes = batch.column(batch.schema.get_field_index(key_column)).dictionary_encode(null_encoding="encode").indices
+            yield batch.take(pa.array(np.sort(np.unique(codes.to_numpy(), return_index=True)[1])))
 
     return keep_first
 
 
-def drop_repeats_within_partitions(df: DataFrame, key_column: str) -> DataFrame:
-    """Keep the first row of each key within every partition; no shuffle.
+def drop_repeats_within_batches(df: DataFrame, key_column: str) -> DataFrame:
+    """Keep the first row of each key within every Arrow batch; no shuffle.
 
     A map-side pre-dedup for streams: a stateful dedup has no partial
     aggregation, so without this every copy of a row repeated very often
     would travel to the single state task that owns its key.  Afterwards
-    each partition sends at most one copy of a key.  Runs Arrow-batched in
-    Python; the per-partition key set lives only for one micro-batch.
+    each batch (10,000 rows by default) sends at most one copy of a key.
+    Runs on whole Arrow columns and keeps nothing between batches.
     """
     return df.mapInArrow(_first_occurrences(key_column), df.schema)
 
@@ -80,11 +76,11 @@ def clean_listing_stream(lines: DataFrame, pre_dedup: bool = True) -> DataFrame:
     Equal rows are dropped across the whole stream (no watermark: a repeat
     may arrive at any time, so no key ever expires), then the rows are cleaned
     exactly as in the batch recipe.  With ``pre_dedup`` repeats are first
-    dropped inside each partition, so hot rows do not pile up on one state task.
+    dropped inside each batch of rows, so hot rows do not pile up on one state task.
     """
     keyed = parse_listing_lines(lines, keep=()).withColumn(ROW_KEY, row_key())
     if pre_dedup:
-        keyed = drop_repeats_within_partitions(keyed, ROW_KEY)
+        keyed = drop_repeats_within_batches(keyed, ROW_KEY)
     deduped = keyed.dropDuplicates([ROW_KEY])
     return L.clean_rows(deduped).drop(ROW_KEY)
 

@@ -94,10 +94,10 @@ def test_category_totals_follow_the_table(spark, scratch):
     assert_same_rows(read_latest(spark, f"{root}/totals").collect(), final.collect())
 
 
-def test_pre_dedup_keeps_first_of_each_key_per_partition(spark):
+def test_pre_dedup_keeps_first_of_each_key_per_batch(spark):
     rows = [(i % 3, f"k{i % 3}") for i in range(30)] + [(9, None)] * 4
     df = spark.createDataFrame(rows, "v int, k string").repartition(4)
-    out = ingest.drop_repeats_within_partitions(df, "k")
+    out = ingest.drop_repeats_within_batches(df, "k")
     per_partition = out.groupBy(F.spark_partition_id().alias("p"), "k").count()
     assert per_partition.filter("count > 1").count() == 0
     assert {r.k for r in out.collect()} == {"k0", "k1", "k2", None}
