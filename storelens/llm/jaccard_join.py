@@ -22,7 +22,7 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.llm._blocks import block_keys, count_documents, joined_answers, text_slices, to_blocks
@@ -186,6 +186,16 @@ def join_similar(docs: DataFrame) -> DataFrame:
     )
 
 
+def document_number(docs: DataFrame) -> Column:
+    """A number for each document, computed from ``docs``: its id where every id stands for one text, else a hash of id and text.
+
+    Rows with the same id and text have the same number.
+    """
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text")).groupBy("doc_id").agg((F.min("text") != F.max("text")).alias("differ"))
+    unclear = texts.agg(F.max(F.col("differ") | F.col("doc_id").isNull())).first()[0]
+    return F.xxhash64("doc_id", "text") if unclear else F.col("doc_id").cast("long")
+
+
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The documents that are the smallest id of their group of near copies, with all their columns."""
     kept = join_similar(docs).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()

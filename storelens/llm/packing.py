@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storelens.llm import jaccard_join
 from storelens.llm._text import text_or_empty, words
 
 CAPACITY = 4096
@@ -115,6 +116,15 @@ def measured(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", "source", F.size("w").alias("length"), F.when(F.size("w") > 0, F.xxhash64(F.lower(F.array_join("w", " ")))).alias("cluster"))
 
 
+def measured_with_near_copies(docs: DataFrame) -> DataFrame:
+    """Documents as the packer needs them, with near copies (word 5-gram Jaccard similarity of 0.8 or more, also through others) as one cluster."""
+    number = jaccard_join.document_number(docs)
+    similar = jaccard_join.join_similar(docs.select(number.alias("doc_id"), "text")).where("n_shingles > 0")
+    clusters = similar.select(F.col("doc_id").alias("number"), F.col("component_id").alias("cluster")).dropDuplicates(["number"])
+    sized = docs.select("doc_id", "source", F.size(words(text_or_empty("text"))).alias("length"), number.alias("number"))
+    return sized.join(clusters, "number", "left").drop("number").checkpoint()  # small rows; the packer counts them first
+
+
 def _piece_text(text: Column, start: Column, length: Column, whole: Column) -> Column:
     spaced = F.regexp_extract_all(text, F.lit(SPACED_WORD), F.lit(0))
     return F.when(whole, text).otherwise(F.array_join(F.slice(spaced, start + 1, length), ""))

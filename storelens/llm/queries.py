@@ -80,8 +80,8 @@ def archive_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Assign every document, or its pieces, to a training sequence of 4096 words."""
-    return packing.pack(packing.measured(_table(spark, tables_dir, "documents")))
+    """Assign every document, or its pieces, to a training sequence of 4096 words that holds no two near copies."""
+    return packing.pack(packing.measured_with_near_copies(_table(spark, tables_dir, "documents")))
 
 
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

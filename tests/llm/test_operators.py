@@ -96,6 +96,18 @@ def test_packing_keeps_everything_and_respects_conflicts(documents):
         assert sum(p["length"] for p in held) <= 200 and max(map(sources.count, sources)) <= 2 and len(set(clusters)) == len(clusters)
 
 
+def test_near_copies_do_not_share_a_sequence(documents):
+    base = prose(1, 60)
+    edited = lambda k: " ".join(base[:k] + ["other"] + base[k + 1 :])
+    # The third id stands for two texts; one row has no id.
+    docs = documents([(1, " ".join(base)), (2, edited(0)), (3, edited(59)), (3, " ".join(prose(2, 50))), (None, edited(1)), (4, " ".join(prose(3, 40))), (5, None)])
+    measured = packing.measured_with_near_copies(docs)
+    assert measured.count() == 7
+    pieces = packing.pack(measured, capacity=1000, max_per_source=9).collect()
+    copies = [p["bin_id"] for p in pieces if p["length"] == 60]
+    assert len(pieces) == 7 and len(copies) == len(set(copies)) == 4 == len({p["bin_id"] for p in pieces if p["length"]})
+
+
 def test_sequences_hold_every_copy_of_repeated_rows(documents):
     docs = documents([(1, "a b c"), (1, "a b c"), (2, "d e"), (3, None)])
     held = packing.assemble(docs, packing.pack(packing.measured(docs), capacity=10), capacity=10).collect()
