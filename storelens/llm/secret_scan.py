@@ -30,7 +30,9 @@ ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?(
 ASSIGN_VALUE_MIN = 6
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}"
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"  # of these, those with a letter and a digit
+# At least 20 characters with the padding.  "=" only ends a candidate, so that in NAME=value the value is tested alone.
+PADDING = r"={1,6}(?![A-Za-z0-9+/_=-])"
+CANDIDATE = rf"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{{20,}}+|(?=[A-Za-z0-9+/_=-]{{20}})[A-Za-z0-9+/_-]{{14,19}}(?={PADDING}))(?:{PADDING})?"
 
 KINDS = ("assign", "access", "hex", "random")
 # Alphabets in code order, by inferred encoding; base64 covers its URL-safe form too.

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
+import string
 
 import pytest
 import tiktoken
@@ -39,6 +41,18 @@ def test_secrets_are_found_and_redacted(documents):
     assert text[20] == "é 😀 <secret>' and <secret> <secret>." and text[22] == "nothing here"
 
 
+def test_random_values_after_a_name_are_found(documents):
+    # Random strings made up for the test; none is a real credential.
+    rng = random.Random(5)
+    kinds = [("AWS_SECRET_ACCESS_KEY=", string.ascii_letters + string.digits + "+/", 40, ""), ("SIGNING_SALT=", "0123456789ABCDEF", 32, ""), ("SEED=", string.ascii_letters + string.digits, 18, "==")]
+    for name, letters, n, padding in kinds:
+        values = ["".join(rng.choices(letters, k=n)) + padding for _ in range(150)]
+        docs = documents([(i, f"export {name}{v} # set") for i, v in enumerate(values)])
+        found = secret_scan.scan_documents(docs, secret_scan.random_cutoffs(docs)).collect()
+        start = len("export " + name)
+        assert sum(r["spans"] == f"random:{start}:{start + n + len(padding)}" for r in found) > 120
+
+
 def test_fingerprints(documents):
     rows = [(i, t) for i, t in dict(ODD).items()] + [(8, dict(ODD)[7])]
     found = {r["doc_id"]: r for r in fingerprints.fingerprint_documents(documents(rows)).collect()}
