@@ -13,7 +13,8 @@ Fisher's method joins the three p-values.  Short strings carry little
 evidence, so reporting is decided per encoding and length class: p-values of
 truly random strings are spread evenly, which tells how many of the class are
 random, and the cut-off is the lowest at which the estimated share of ordinary
-strings among the reported ones stays under ``max_false_share``.
+strings among the reported ones stays under ``max_false_share``.  A class with too
+few candidates for that estimate has a fixed cut-off.
 
 All of it is column expressions; only one histogram of p-values per class
 (a fixed number of rows) reaches the driver.
@@ -42,6 +43,8 @@ ALPHABETS = {
     "base64": "+/0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
 }
 P_BINS = 20
+# With fewer candidates than FEW above it, a class is cut off at this p-value, which 95% of random strings pass.
+FEW, FEW_CUTOFF = 10, 1 / P_BINS
 LENGTH_CLASSES = (20, 28, 40, 64, 128)
 PLACEHOLDER = "<secret>"
 
@@ -131,7 +134,8 @@ def random_cutoffs(docs: DataFrame, max_false_share: float = 0.1) -> dict[str, f
     """Lowest joint p-value to report, per encoding and length class, from every candidate of all documents.
 
     Classes in which no cut-off keeps the estimated share of ordinary strings under
-    ``max_false_share`` are left out: nothing of theirs is reported.
+    ``max_false_share`` are left out: nothing of theirs is reported.  Where fewer than
+    ``FEW`` candidates pass ``FEW_CUTOFF``, all of these are reported.
     """
     tests = docs.select(F.explode(F.transform(_candidates(text_or_empty("text")), lambda c: c["test"])).alias("t"))
     counted = (
@@ -146,6 +150,9 @@ def random_cutoffs(docs: DataFrame, max_false_share: float = 0.1) -> dict[str, f
         for r in counted:
             if r["group"] == group:
                 bins[r["bin"]] += r["count"]
+        if sum(bins[1:]) < FEW:
+            cutoffs[group] = FEW_CUTOFF
+            continue
         evenly = sum(bins[P_BINS // 2 :]) / (P_BINS - P_BINS // 2)  # random strings per bin
         for first in range(1, P_BINS):
             reported = sum(bins[first:])

@@ -9,6 +9,7 @@ import string
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from storelens.llm import byte_bpe, fingerprints, html_text, packing, quality_classifier, quality_rules, secret_scan, warc
 
@@ -53,6 +54,14 @@ def test_random_values_after_a_name_are_found(documents):
         assert sum(r["spans"] == f"random:{start}:{start + n + len(padding)}" for r in found) > 120
 
 
+def test_a_single_random_string_is_found(documents):
+    # Random strings made up for the test; none is a real credential.
+    rng = random.Random(6)
+    docs = documents([(i, "".join(rng.choices(string.ascii_letters + string.digits, k=40))) for i in range(40)])
+    unlikely = docs.where(secret_scan.randomness(F.col("text"))["p"].between(0.1, 0.4)).orderBy("doc_id").limit(1)
+    assert [r["spans"] for r in secret_scan.scan_documents(unlikely, secret_scan.random_cutoffs(unlikely)).collect()] == ["random:0:40"]
+
+
 def test_fingerprints(documents):
     rows = [(i, t) for i, t in dict(ODD).items()] + [(8, dict(ODD)[7])]
     found = {r["doc_id"]: r for r in fingerprints.fingerprint_documents(documents(rows)).collect()}
