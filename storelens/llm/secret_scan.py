@@ -1,7 +1,7 @@
 """Secret scans: known secret formats plus strings that pass a battery of randomness tests.
 
 Known formats are credential assignments, access-key ids and long hex strings.
-Other candidates are long strings that mix letters and digits.  Each gets an
+Other candidates are long strings of letters, digits and the signs of base64.  Each gets an
 inferred encoding (decimal, hex, base32 or base64), and three tests ask
 whether its characters look drawn at random from that encoding's alphabet:
 
@@ -38,6 +38,7 @@ CANDIDATE = rf"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{{20,}}+|(?=[A-Za-z0-9+/_=-
 KINDS = ("assign", "access", "hex", "random")
 # Alphabets in code order, by inferred encoding; base64 covers its URL-safe form too.
 ALPHABETS = {
+    "decimal": "0123456789",
     "hex": "0123456789abcdef",
     "base32": "234567ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "base64": "+/0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
@@ -92,8 +93,10 @@ def _upper_tail(z: Column) -> Column:
 
 def randomness(value: Column) -> Column:
     """Struct of encoding, length class and the battery's joint p-value for one candidate string."""
-    encoding = F.when(value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), "hex").when(value.rlike("^[A-Z2-7]+=*$"), "base32").otherwise("base64")
-    letters = F.element_at(F.create_map(*[F.lit(x) for pair in ALPHABETS.items() for x in pair]), encoding)
+    encoding = F.when(value.rlike("^[0-9]+$"), "decimal").when(value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), "hex").when(value.rlike("^[A-Z2-7]+=*$"), "base32").otherwise("base64")
+    alphabet = lambda change: F.element_at(F.create_map(*[F.lit(x) for k, v in ALPHABETS.items() for x in (k, change(v))]), encoding)
+    # Random strings that happen to have no digit are spread evenly over the rest of the alphabet.
+    letters = F.when(value.rlike("[0-9]"), alphabet(str)).otherwise(alphabet(lambda v: "".join(c for c in v if not c.isdigit()) or v))
     plain = F.when(encoding == "hex", F.lower(value)).otherwise(F.translate(F.rtrim(value, F.lit("=")), "-_", "+/"))
 
     def battery(x: Column) -> Column:
@@ -119,15 +122,16 @@ def randomness(value: Column) -> Column:
     for c in LENGTH_CLASSES:
         length_class = length_class + (F.length(value) >= c).cast("int")
     return F.struct(
-        F.concat_ws(":", encoding, length_class).alias("group"),
+        # Most strings without a digit are ordinary names; apart, they do not raise the cut-off of the others.
+        F.concat_ws(":", encoding, length_class, F.when(~value.rlike("[0-9]"), "letters")).alias("group"),
         let(F.struct(letters.alias("letters"), plain.alias("plain")), battery).alias("p"),
     )
 
 
 def _candidates(text: Column) -> Column:
     """Candidate strings with their span and test results."""
-    mixed = F.filter(_spans(text, CANDIDATE, "random"), lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]"))
-    return F.transform(mixed, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), randomness(s["value"]).alias("test")))
+    found = F.filter(_spans(text, CANDIDATE, "random"), lambda s: s["value"].rlike("[0-9A-Za-z]"))
+    return F.transform(found, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), randomness(s["value"]).alias("test")))
 
 
 def random_cutoffs(docs: DataFrame, max_false_share: float = 0.1) -> dict[str, float]:

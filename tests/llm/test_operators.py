@@ -62,6 +62,15 @@ def test_a_single_random_string_is_found(documents):
     assert [r["spans"] for r in secret_scan.scan_documents(unlikely, secret_scan.random_cutoffs(unlikely)).collect()] == ["random:0:40"]
 
 
+def test_random_strings_of_letters_or_digits_only_are_found(documents):
+    # Random strings made up for the test; none is a real credential.
+    rng = random.Random(7)
+    for letters in (string.ascii_letters, string.ascii_uppercase, string.digits):
+        docs = documents([(i, "x " + "".join(rng.choices(letters, k=22))) for i in range(150)] + [(900 + i, f"an-ordinary-hyphenated-name-{'abcdefghij'[i]}") for i in range(10)])
+        found = secret_scan.scan_documents(docs, secret_scan.random_cutoffs(docs)).collect()
+        assert sum(r["spans"] == "random:2:24" for r in found) > 110 and not any(r["spans"] for r in found if r["doc_id"] >= 900)
+
+
 def test_fingerprints(documents):
     rows = [(i, t) for i, t in dict(ODD).items()] + [(8, dict(ODD)[7])]
     found = {r["doc_id"]: r for r in fingerprints.fingerprint_documents(documents(rows)).collect()}
