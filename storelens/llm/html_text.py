@@ -38,6 +38,8 @@ BOILERPLATE = re.compile(
     re.I,
 )
 COMMENTS = re.compile(r"comment|repl|disqus", re.I)
+# The class of an article that is itself a reader's comment.
+COMMENT = re.compile(r"\bclass\s*=\s*[\"']?(?:[^\"'>]*\s)?(?:comment|reply)(?![\w-])", re.I)
 LEAST_TAG_COST, MARKED_TAG_COST = -0.1, -0.0001
 
 
@@ -77,7 +79,9 @@ def read_page(page: str) -> tuple[list[tuple[str, int, str]], bool]:
         out, comments = bool(stack) and stack[-1][1], bool(stack) and stack[-1][2]
         if name in MAIN and out and not comments:  # an unclosed menu or advert ends where the article begins
             out = False
-        boiler = BOILERPLATE.search(m[4]) if m[4] else None
+        # On body, main and article such words tell what else the page has; only an article inside another, or a comment, is judged by them.
+        judged = name not in ("body", "main", "article") or (name == "article" and inner and (any(n == "article" for n, _, _ in stack) or COMMENT.search(m[4])))
+        boiler = BOILERPLATE.search(m[4]) if m[4] and judged else None
         if name in LEFT_OUT or boiler or (name == "header" and not inner):
             out, comments = True, comments or bool(boiler and COMMENTS.search(m[4]))
         if name in ("p", "span") and not boiler:

@@ -154,6 +154,19 @@ def test_main_text_without_boilerplate():
     assert html_text.main_text("<script>if (a<b) x</script><div>plain words <3 here", weights) == "plain words <3 here"
 
 
+def test_main_text_of_pages_whose_classes_name_other_parts():
+    weights = {"text": 1.5, "link": 0.2, "outside": -2.0, "left_out": -1.0, "<>": -0.5, "<p>": -0.1}
+    for page in (
+        '<body><main class="site-main has-sidebar"><p>The story itself</p></main></body>',
+        '<body><article class="post share-enabled"><p>The story itself</p></article></body>',
+        '<body class="has-sidebar"><p>The story itself</p></body>',
+        '<body class="comments-open"><article><p>The story itself</p></article></body>',
+        '<main><article><p>The story itself</p></article><article class="comment"><p>First!</p></article></main>',
+        '<article><p>The story itself</p><article class="user-comment"><p>First!</p></article></article>',
+    ):
+        assert html_text.main_text(page, weights) == "The story itself", page
+
+
 def test_archives_round_trip(spark, scratch):
     big = "<p>é WARC/1.1\r\n\r\n" + "x" * 1200
     rows = [(1, "http://a", big), (2, "http://b", big), (3, None, "small"), (4, "http://d", "small"), (5, "http://e", None), (6, "http://f", big)]
