@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from storelens.llm._blocks import block_keys, count_documents, joined_answers, text_slices, to_blocks
 from storelens.llm._components import components
 from storelens.llm._hashing import hash_words, mix, window_hashes
+from storelens.llm._text import as_documents
 from storelens.session import output_root
 
 SHINGLE = 5
@@ -197,6 +198,19 @@ def document_number(docs: DataFrame) -> Column:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents that are the smallest id of their group of near copies, with all their columns."""
-    kept = join_similar(docs).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"] == F.col("kept_id"), "left_semi")
+    """One document of each group of near copies, with all its columns: the one with the smallest id.
+
+    Rows without an id take part and stay where no similar document has an id.  Of rows
+    with the same id and text one stays; different texts under one id are different documents.
+    """
+    number = document_number(docs)
+    numbered = docs.select(F.struct("*").alias("row"), number.alias("number"))
+    ids = docs.select(number.alias("doc_id"), F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id")).alias("rank"))
+    ids = ids.groupBy("doc_id").agg(F.min("rank").alias("rank"), F.count("*").alias("rows"))
+    similar = join_similar(docs.select(number.alias("doc_id"), "text")).dropDuplicates(["doc_id"])
+    kept = similar.join(ids, "doc_id").groupBy("component_id").agg(F.min(F.struct("rank", "doc_id", "rows")).alias("least"))
+    kept = kept.select(F.col("least.doc_id").alias("number"), F.col("least.rows").alias("rows")).checkpoint()  # small rows, used twice
+    stay = numbered.join(kept.select("number"), "number", "left_semi")
+    if not kept.where("rows > 1").isEmpty():
+        stay = stay.dropDuplicates(["number"])
+    return as_documents(stay, docs.columns)

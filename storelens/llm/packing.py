@@ -23,7 +23,7 @@ from storelens.llm._text import text_or_empty, words
 
 CAPACITY = 4096
 SHARD_DOCUMENTS = 10_000
-PIECES = "doc_id {id}, piece int, start int, length int, bin_id long, slot int"
+PIECES = "piece int, start int, length int, bin_id long, slot int"
 # A word with the white space before it (and, for the last word, after it): joined again, they give the text.
 SPACED_WORD = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+(?:[\x20\x09-\x0D]+$)?"
 
@@ -75,45 +75,49 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, max_per_source: int = 4, sha
     A document longer than ``capacity`` is cut into pieces: full ones fill a bin each, the
     rest is packed like a document.  Documents of length 0 or null get one row without a
     bin.  A null source counts as a source of its own; a null cluster conflicts with
-    nothing.  Repeated rows are packed one by one.
+    nothing.  Repeated rows are packed one by one.  A column ``text_key``, if there is one,
+    comes back with the pieces and tells documents without an id, or with the same one, apart.
     """
     shards = max(1, -(-docs.count() // shard_documents))
-    id_type = dict(docs.dtypes)["doc_id"]
+    names = ["doc_id", *(c for c in docs.columns if c == "text_key")]
 
     def packed(rows: pd.DataFrame) -> pd.DataFrame:
-        shard, rows = int(rows["shard"].iloc[0]), rows.sort_values(["doc_id", "length"], kind="stable")
+        shard, rows = int(rows["shard"].iloc[0]), rows.sort_values([*names, "length"], kind="stable")
         number = lambda values: pd.factorize(values)[0].tolist()
         # Only clusters with two documents here can conflict; the others need no bit.
         cluster = rows["cluster"].where(rows["cluster"].duplicated(keep=False))
         out, rest = [], []
         bins = 0
-        for doc_id, length, source, group in zip(rows["doc_id"], rows["length"].fillna(0).astype(int), number(rows["source"].fillna("")), number(cluster)):
+        for at, length, source, group in zip(range(len(rows)), rows["length"].fillna(0).astype(int), number(rows["source"].fillna("")), number(cluster)):
             whole, left = divmod(length, capacity)
             for piece in range(whole):
-                out.append((doc_id, piece, piece * capacity, capacity, bins, 0))
+                out.append((at, piece, piece * capacity, capacity, bins, 0))
                 bins += 1
             if left:
-                rest.append((left, source, group, doc_id, whole))
+                rest.append((left, source, group, at, whole))
             elif not whole:
-                out.append((doc_id, 0, 0, 0, None, None))
+                out.append((at, 0, 0, 0, None, None))
         rest.sort(key=lambda r: -r[0])
-        for (left, _, _, doc_id, whole), (b, slot) in zip(rest, fill_bins([r[:3] for r in rest], capacity, max_per_source)):
-            out.append((doc_id, whole, whole * capacity, left, bins + b, slot))
-        found = pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "bin_id", "slot"])
+        for (left, _, _, at, whole), (b, slot) in zip(rest, fill_bins([r[:3] for r in rest], capacity, max_per_source)):
+            out.append((at, whole, whole * capacity, left, bins + b, slot))
+        found = pd.DataFrame(out, columns=["at", "piece", "start", "length", "bin_id", "slot"])
+        found = pd.concat([rows[names].iloc[found.pop("at")].reset_index(drop=True), found], axis=1)
         return found.astype({"bin_id": "Int64", "slot": "Int32"}).assign(bin_id=lambda f: f["bin_id"] + (shard << 32))
 
-    return (
-        docs.select("doc_id", F.col("length").cast("int").alias("length"), F.col("source").cast("string").alias("source"), F.col("cluster").cast("string").alias("cluster"))
-        .withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit("shard")), F.lit(shards)))
+    # Ids travel as text: pandas would round large numbers in a column with nulls.
+    pieces = (
+        docs.select(F.col("doc_id").cast("string").alias("doc_id"), *names[1:], F.col("length").cast("int").alias("length"), F.col("source").cast("string").alias("source"), F.col("cluster").cast("string").alias("cluster"))
+        .withColumn("shard", F.pmod(F.xxhash64(*names, F.lit("shard")), F.lit(shards)))
         .groupBy("shard")
-        .applyInPandas(packed, PIECES.format(id=id_type))
+        .applyInPandas(packed, ", ".join(["doc_id string", *(f"{c} long" for c in names[1:]), PIECES]))
     )
+    return pieces.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 def measured(docs: DataFrame) -> DataFrame:
     """Documents as the packer needs them: length in words, and equal texts (case and white space aside) as one cluster."""
-    found = docs.select("doc_id", "source", words(text_or_empty("text")).alias("w"))
-    return found.select("doc_id", "source", F.size("w").alias("length"), F.when(F.size("w") > 0, F.xxhash64(F.lower(F.array_join("w", " ")))).alias("cluster"))
+    found = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "source", words(text_or_empty("text")).alias("w"))
+    return found.select("doc_id", "text_key", "source", F.size("w").alias("length"), F.when(F.size("w") > 0, F.xxhash64(F.lower(F.array_join("w", " ")))).alias("cluster"))
 
 
 def measured_with_near_copies(docs: DataFrame) -> DataFrame:
@@ -134,9 +138,10 @@ def assemble(docs: DataFrame, pieces: DataFrame, capacity: int = CAPACITY) -> Da
     """One row per bin: bin_id, n_words, doc_ids and the texts of its pieces, in slot order.
 
     ``pieces`` come from ``pack`` over ``measured(docs)``.  Of rows that repeat, each copy
-    keeps its place; documents without an id are left out.  A bin holds at most ``capacity`` words, so no row grows with the corpus.
+    keeps its place; documents without an id are packed like others.  A bin holds at most ``capacity`` words, so no row grows with the corpus.
     """
-    joined = docs.select("doc_id", text_or_empty("text").alias("text")).join(pieces.where("bin_id is not null"), "doc_id")
+    texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"), text_or_empty("text").alias("text"))
+    joined = texts.join(pieces.where("bin_id is not null"), F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")))
     whole = (F.col("start") == 0) & (F.col("length") < capacity)
     part = F.struct("slot", "doc_id", "length", _piece_text(F.col("text"), F.col("start"), F.col("length"), whole).alias("text"))
     return (

@@ -73,6 +73,15 @@ def test_one_of_each_group_stays(documents):
     assert {r["doc_id"] for r in kept.collect()} == {c for _, c in groups_by_brute_force(rows).values()}
 
 
+def test_one_of_each_group_stays_without_ids_and_with_repeated_ones(documents):
+    text = [" ".join(prose(i, 60)) for i in range(5)]
+    docs = documents([(3, text[0]), (5, text[0] + " x"), (5, text[1]), (7, text[1] + " x"), (None, text[2]), (None, text[2] + " x"), (None, text[0]), (8, text[3]), (8, text[3])])
+    kept = [(r["doc_id"], r["text"].removesuffix(" x")) for r in jaccard_join.keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == [(3, text[0]), (5, text[1]), (8, text[3]), (None, text[2])]
+    repeated = jaccard_join.keep_one_of_each(documents([(8, text[3]), (8, text[3]), (9, text[4])]))
+    assert sorted(r["doc_id"] for r in repeated.collect()) == [8, 9]
+
+
 def test_links_derived_from_similar_sets_equal_direct_comparison():
     rng = np.random.default_rng(3)
     base = np.arange(0, 400, 2, dtype=np.uint64)

@@ -146,6 +146,13 @@ def test_sequences_hold_every_copy_of_repeated_rows(documents):
     assert sorted(t for r in held for t in r["texts"]) == ["a b c", "a b c", "d e"] and sum(r["n_words"] for r in held) == 8
 
 
+def test_sequences_hold_documents_without_an_id_and_texts_that_share_one(documents):
+    large = (1 << 62) + 1
+    docs = documents([(large, "a b c"), (large, "d e"), (None, "f g h i"), (None, "j"), (2, "k")])
+    held = packing.assemble(docs, packing.pack(packing.measured(docs), capacity=10), capacity=10).collect()
+    assert sorted((t, i) for r in held for t, i in zip(r["texts"], r["doc_ids"])) == [("a b c", large), ("d e", large), ("f g h i", None), ("j", None), ("k", 2)]
+
+
 def test_main_text_without_boilerplate():
     weights = {"text": 1.5, "link": 0.2, "outside": -2.0, "left_out": -1.0, "<>": -0.5, "<p>": -0.1}
     page = "<nav><a>Home</a></nav><article><h1>T&amp;T</h1><p>Some  <b>bo</b>ld text</p><div class='ad'>Buy now</div><ul><li>x</ul></article><footer>f</footer>"
