@@ -49,8 +49,11 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def hash_words(texts: pa.Array, fold_case: bool = False) -> Words:
-    """Words and hashes of a string column; null texts have no words.  ``fold_case`` treats A-Z as a-z."""
+def hash_words(texts: pa.Array, fold_case: bool = False, breaks: np.ndarray = SPACE) -> Words:
+    """Words and hashes of a string column; null texts have no words.
+
+    ``fold_case`` treats A-Z as a-z; ``breaks`` tells for each byte value whether it separates words.
+    """
     texts = texts.fill_null("").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
     raw = texts.buffers()[2] if len(texts) else None
@@ -59,7 +62,7 @@ def hash_words(texts: pa.Array, fold_case: bool = False) -> Words:
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(data, none, none, np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
-    inside = ~SPACE[data]
+    inside = ~breaks[data]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     heads = bounds[:-1][bounds[:-1] < len(data)]

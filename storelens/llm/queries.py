@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import byte_bpe, fingerprints, html_text, jaccard_join, packing, quality_classifier, quality_rules, secret_scan, substring_dedup, warc
+from storelens.llm import byte_bpe, fingerprints, html_text, jaccard_join, lexical_search, packing, quality_classifier, quality_rules, secret_scan, substring_dedup, toxicity, warc
 from storelens.llm._text import text_or_empty, words
 from storelens.session import checkpoint_dir, output_root
 
@@ -97,3 +97,16 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "n_removed",
         F.sha2(F.array_join(words(text_or_empty("text")), " "), 256).alias("kept_sha256"),
     )
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank all documents for every benchmark item, to find what the corpus knows of it."""
+    return lexical_search.search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's toxicity; a third of the ids, by checksum, is held out of the fit for testing."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
+    model = toxicity.fit(docs, _table(spark, tables_dir, "labels").where(~held_out))
+    return toxicity.score_documents(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted", "n_hits")
