@@ -5,7 +5,9 @@ unit that one task holds at a time.  To learn how many documents of the whole
 corpus have a key, each block sends its distinct keys with its own counts, split
 by key range; equal keys of all blocks meet in one range, are added up, and the
 sums go back in the order asked.  A key that a third of all documents share
-arrives once per block, not once per document.
+arrives once per block, not once per document.  Of a key only the 32 bits after its
+range travel.  The ranges grow in number with the text, so about one key in ten
+thousand shares them with another.
 """
 
 from __future__ import annotations
@@ -61,24 +63,27 @@ def count_documents(blocks: DataFrame, ranges: int, keys_of: Callable[[pa.Array]
     """For every block, how many documents of the corpus have each of its keys: rows (block, part, answer).
 
     The answers of a block, joined in order of ``part``, are one byte for each of its
-    ``block_keys``; the byte holds counts up to ``MANY``.
+    ``block_keys``; the byte holds counts up to ``MANY``.  A count can be too high, for a
+    key that looks like another, but never too low, and is the same for every block.
     """
+    range_bits = np.uint64(ranges.bit_length() - 1)
 
     def asked(block: pa.Table) -> pa.Table:
         keys, counts = block_keys(block, keys_of)
         bounds = range_bounds(keys, ranges)
         parts = [p for p in range(ranges) if bounds[p + 1] > bounds[p]]
+        short = ((keys << range_bits) >> np.uint64(32)).astype(np.uint32)
         cut = lambda values: pa.array([values[bounds[p] : bounds[p + 1]].tobytes() for p in parts], pa.binary())
         return pa.table(
-            {"part": pa.array(parts, pa.int32()), "block": pa.array([block["block"][0].as_py()] * len(parts), pa.int64()), "keys": cut(keys), "counts": cut(np.minimum(counts, MANY).astype(np.uint8))}
+            {"part": pa.array(parts, pa.int32()), "block": pa.array([block["block"][0].as_py()] * len(parts), pa.int64()), "keys": cut(short), "counts": cut(np.minimum(counts, MANY).astype(np.uint8))}
         )
 
     def answered(rows: pa.Table) -> pa.Table:
-        keys = np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint64)
+        keys = np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint32)
         counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.uint8)
         _, which = np.unique(keys, return_inverse=True)
         total = np.minimum(np.bincount(which, weights=counts), MANY).astype(np.uint8)[which]
-        bounds = np.concatenate(([0], np.cumsum([len(k.as_py()) // 8 for k in rows["keys"]])))
+        bounds = np.concatenate(([0], np.cumsum([len(k.as_py()) // 4 for k in rows["keys"]])))
         return pa.table({"block": rows["block"], "part": rows["part"], "answer": pa.array([total[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())})
 
     questions = blocks.groupBy("block").applyInArrow(asked, "part int, block long, keys binary, counts binary")
