@@ -12,7 +12,7 @@ FRAGMENTS = {"PLAIN_NUMBER_SQL", "WHOLE_NUMBER_SQL", "CLEANED_CTE_SQL"}
 # Queries that write outputs get their own tests (see test_jobs.py).
 WRITERS = {"invalid_reviews_quarantine"}
 
-DUCK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "BOOLEAN": "boolean"}
+DUCK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "BOOLEAN": "boolean", "DATE": "date"}
 
 
 def _pairs():
