@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm._blocks import block_keys, count_documents, joined_answers, text_slices, to_blocks
+from storelens.llm._blocks import count_documents, joined_answers, text_slices, to_blocks
 from storelens.llm._components import components
 from storelens.llm._hashing import hash_words, mix, window_hashes
 from storelens.llm._text import as_documents
@@ -54,7 +54,9 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             values.append(mix(window_hashes(words.hashes, n)[words.first[short]] + np.uint64(n)))
             owner.append(short)
     values, owner = np.concatenate(values), np.concatenate(owner)
-    order = np.lexsort((values, owner))
+    order = np.argsort(values)
+    # Sixteen bits sort in linear time; a run of texts seldom holds more documents.
+    order = order[np.argsort(owner[order].astype(np.uint16 if len(counts) < 1 << 16 else np.int64), kind="stable")]
     values, owner = values[order], owner[order]
     fresh = np.ones(len(values), dtype=bool)
     fresh[1:] = (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])
@@ -63,16 +65,20 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _sets_with_prefixes(block: pa.Table, answers: pa.Table) -> pa.Table:
     """Every document's set size and key, and for those that share a prefix shingle, that prefix and the whole set."""
-    keys, _ = block_keys(block, lambda texts: shingle_sets(texts)[0])
     known = joined_answers(answers) if len(answers) else np.zeros(0, np.uint8)
+    found = [shingle_sets(texts) for _, texts in text_slices(block)]
+    which = np.unique(np.concatenate([np.zeros(0, np.uint64), *[values for values, _ in found]]), return_inverse=True)[1]  # places among the block's keys
     rows: dict[str, list] = {name: [] for name in ("n_shingles", "set_key", "prefix", "shingles")}
-    for _, texts in text_slices(block):
-        values, first = shingle_sets(texts)
-        held = known[np.searchsorted(keys, values)]
-        for a, b in zip(first[:-1], first[1:]):
-            own, n = values[a:b], int(b - a)
-            rows["n_shingles"].append(n)
-            rows["set_key"].append(n.to_bytes(8, "big") + int(own.sum(dtype=np.uint64)).to_bytes(8, "big") + int(mix(own).sum(dtype=np.uint64)).to_bytes(8, "big") if n else None)
+    at = 0
+    for values, first in found:
+        held, at = known[which[at : at + len(values)]], at + len(values)
+        total = lambda x: (lambda sums: sums[first[1:]] - sums[first[:-1]])(np.append(np.uint64(0), np.cumsum(x)))
+        counts = np.diff(first)
+        set_keys = np.stack((counts.astype(np.uint64), total(values), total(mix(values))), 1).astype(">u8").tobytes()
+        rows["n_shingles"] += counts.tolist()
+        for i, (a, b, n) in enumerate(zip(first[:-1].tolist(), first[1:].tolist(), counts.tolist())):
+            own = values[a:b]
+            rows["set_key"].append(set_keys[24 * i : 24 * i + 24] if n else None)
             length = n - -(-PERCENT * n // 100) + 1 if n else 0
             order = np.argsort(held[a:b], kind="stable")[:length]  # rarest first, ties by hash
             shared = own[order[held[a:b][order] > 1]]
