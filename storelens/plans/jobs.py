@@ -63,12 +63,13 @@ WITH written AS (
 SELECT raw AS raw_last_updated, d AS last_updated, CASE WHEN d IS NOT NULL THEN f END AS format FROM dated
 """
 
-LISTING_CSV_INGEST_SQL = (
-    "SELECT file_name, line_no, "
-    + ", ".join(f"{_field_sql(i + 1)} AS {c}" for i, c in enumerate(L.RAW_COLUMNS))
-    + f" FROM (SELECT file_name, line_no, {_FIELDS_SQL} AS fields FROM listing_csv_lines"
-    + " WHERE line_no > 1 AND length(line) > 0)"
-)
+def listing_rows_sql(keep: str) -> str:
+    """Delivered lines parsed into raw listing rows in plain SQL, after the ``keep`` columns."""
+    fields = ", ".join(f"{_field_sql(i + 1)} AS {c}" for i, c in enumerate(L.RAW_COLUMNS))
+    return f"SELECT {keep}, {fields} FROM (SELECT *, {_FIELDS_SQL} AS fields FROM listing_csv_lines WHERE line_no > 1 AND length(line) > 0)"
+
+
+LISTING_CSV_INGEST_SQL = listing_rows_sql("file_name, line_no")
 
 
 def lines_path(tables_dir: str) -> str:
@@ -171,8 +172,8 @@ def read_listing_csv(spark: SparkSession, path: str, infer_types: bool = False)
     By default the eleven fields are read with the explicit all-text schema
     (no inference pass, and every dirty value survives as text).  With
     ``infer_types`` Spark infers column types from the data instead, costing
-    an extra scan.  Files are read whole (``multiLine``), so quoted fields may
-    hold line breaks; partition folders such as ``file_name=...`` become columns.
+    an extra scan.  Files are read line by line, so large ones split; partition
+    folders such as ``file_name=...`` become columns.
     """
     if infer_types:
         return read_csv(spark, path)

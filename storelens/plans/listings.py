@@ -121,6 +121,16 @@ def clean_rows(df: DataFrame) -> DataFrame:
     return typed.filter(F.col("reviews").isNotNull())
 
 
+def row_key(columns=RAW_COLUMNS):
+    """SHA-256 of a whole listing row.
+
+    The row is encoded as JSON with named fields, so null and empty text and
+    field boundaries all stay distinct; keyed state then holds 32 bytes per
+    distinct row instead of the row itself.
+    """
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256))
+
+
 def realign_shifted_rows(raw: DataFrame) -> DataFrame:
     """Raw rows with those that lost their category moved back into place, and ``shifted`` telling which they are.
 

@@ -8,13 +8,21 @@ hold the lines; nothing is grouped per file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # RFC 4180 style: fields holding commas or quotes are enclosed in double
 # quotes and inner quotes are doubled; backslashes are ordinary characters.
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+MAX_FIELDS = 20_000  # the parser takes a few more
+
+
+def count_fields(line: Column) -> Column:
+    """How many fields a CSV line has: separators outside double quotes, and one."""
+    separators = F.length(line) - F.length(F.replace(line, F.lit(",")))
+    quoted = F.regexp_count(F.concat(F.lit(","), line), F.lit(r',(?:"[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'))
+    return F.when(F.contains(line, F.lit('"')), quoted).otherwise(separators + 1)
 
 
 def parse_csv_lines(
@@ -36,10 +44,9 @@ def parse_csv_lines(
     columns are carried in front of the parsed fields.
     """
     data = lines.filter((F.col(line_no_column) > F.lit(header_lines)) & (F.length(line_column) > 0))
-    # Surplus fields are cut off first: the parser gives up on lines of many thousand fields.
+    # The parser gives up on lines of many thousand fields, which only very long lines can have; their surplus is cut off first.
     fields = r'^(?:(?:"[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)(?:,|$)){1,%d}' % len(schema.fields)
-    data = data.withColumn(line_column, F.regexp_extract(line_column, fields, 0))
-    parsed = data.select(*keep, F.from_csv(F.col(line_column), schema.simpleString(), CSV_OPTIONS).alias("_f"))
-    return parsed.select(
-        *keep, *[F.nullif(F.col("_f")[f.name], F.lit("")).alias(f.name) for f in schema.fields]
-    )
+    text = F.when(F.length(line_column) >= MAX_FIELDS, F.regexp_extract(line_column, fields, 0)).otherwise(F.col(line_column))
+    # Inlined, so that a filter on a parsed field does not make Spark parse every line twice.
+    parsed = data.select(*keep, F.inline(F.array(F.from_csv(text, schema.simpleString(), CSV_OPTIONS))))
+    return parsed.select(*keep, *[F.nullif(F.col(f.name), F.lit("")).alias(f.name) for f in schema.fields])

@@ -39,16 +39,6 @@ def read_line_deliveries(spark: SparkSession, landing_dir: str, max_files_per_tr
     return reader.parquet(landing_dir)
 
 
-def row_key(columns=L.RAW_COLUMNS):
-    """SHA-256 of a whole listing row.
-
-    The row is encoded as JSON with named fields, so null and empty text and
-    field boundaries all stay distinct; dedup state then holds 32 bytes per
-    distinct row instead of the row itself.
-    """
-    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256))
-
-
 def _first_occurrences(key_column: str):
     def keep_first(batches):
         for batch in batches:
@@ -78,7 +68,7 @@ def clean_listing_stream(lines: DataFrame, pre_dedup: bool = True) -> DataFrame:
     exactly as in the batch recipe.  With ``pre_dedup`` repeats are first
     dropped inside each batch of rows, so hot rows do not pile up on one state task.
     """
-    keyed = parse_listing_lines(lines, keep=()).withColumn(ROW_KEY, row_key())
+    keyed = parse_listing_lines(lines, keep=()).withColumn(ROW_KEY, L.row_key())
     if pre_dedup:
         keyed = drop_repeats_within_batches(keyed, ROW_KEY)
     deduped = keyed.dropDuplicates([ROW_KEY])
