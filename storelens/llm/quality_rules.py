@@ -165,10 +165,10 @@ def learn_rules(
     marked = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     share = max_labelled / max(1, marked.count())
     marked = marked.where(F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1_000_000)) < share * 1_000_000)
+    # The drawn texts are written first; else Spark would work out the statistics of every document before the join.
+    drawn = docs.select("doc_id", "text").join(marked, "doc_id").select("quality", (F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0).alias("held_back"), "text").checkpoint()
     stats = (
-        docs.select("doc_id", "text")
-        .join(marked, "doc_id")
-        .select("quality", (F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0).alias("held_back"), statistics(F.col("text")).alias("s"))
+        drawn.select("quality", "held_back", statistics(F.col("text")).alias("s"))
         .where(~base_failed(F.col("s")))
         .select("quality", "held_back", *[F.col("s").getField(s).alias(s) for s in STATISTICS])
         .checkpoint()
