@@ -44,8 +44,6 @@ ALPHABETS = {
     "base64": "+/0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
 }
 P_BINS = 20
-# With fewer candidates than FEW above it, a class is cut off at this p-value, which 95% of random strings pass.
-FEW, FEW_CUTOFF = 10, 1 / P_BINS
 LENGTH_CLASSES = (20, 28, 40, 64, 128)
 PLACEHOLDER = "<secret>"
 
@@ -138,8 +136,9 @@ def random_cutoffs(docs: DataFrame, max_false_share: float = 0.1) -> dict[str, f
     """Lowest joint p-value to report, per encoding and length class, from every candidate of all documents.
 
     Classes in which no cut-off keeps the estimated share of ordinary strings under
-    ``max_false_share`` are left out: nothing of theirs is reported.  Where fewer than
-    ``FEW`` candidates pass ``FEW_CUTOFF``, all of these are reported.
+    ``max_false_share`` are left out: nothing of theirs is reported.  Random strings have
+    evenly spread p-values, so those above a half tell how many there are.  One more than
+    seen is assumed, so that the only secret of its kind is reported wherever its p-value lies.
     """
     tests = docs.select(F.explode(F.transform(_candidates(text_or_empty("text")), lambda c: c["test"])).alias("t"))
     counted = (
@@ -154,10 +153,7 @@ def random_cutoffs(docs: DataFrame, max_false_share: float = 0.1) -> dict[str, f
         for r in counted:
             if r["group"] == group:
                 bins[r["bin"]] += r["count"]
-        if sum(bins[1:]) < FEW:
-            cutoffs[group] = FEW_CUTOFF
-            continue
-        evenly = sum(bins[P_BINS // 2 :]) / (P_BINS - P_BINS // 2)  # random strings per bin
+        evenly = (sum(bins[P_BINS // 2 :]) + 1) / (P_BINS - P_BINS // 2)  # random strings per bin
         for first in range(1, P_BINS):
             reported = sum(bins[first:])
             if reported and (reported - evenly * (P_BINS - first)) / reported <= max_false_share:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import string
 
 import pytest
@@ -200,3 +201,31 @@ def test_classifier_ranks_held_out_documents(spark, documents):
     scores = {r["doc_id"]: r["score"] for r in quality_classifier.score_documents(docs, quality_classifier.fit(docs, labels)).collect()}
     assert min(scores[i] for i in range(101, 150, 2)) > max(scores[i] for i in range(100, 150, 2))
     assert 0 <= scores[1] <= 1 and quality_classifier.fit(docs, labels.where("quality = 1")) is None
+
+
+def test_single_secrets_of_each_length_are_found_and_names_are_not(documents):
+    # Random strings made up for the test; none is a real credential.
+    rng = random.Random(11)
+    letters = string.ascii_letters + string.digits
+    secrets = [(n, "".join(rng.choices(letters, k=n))) for n in (24, 34, 50, 90, 150)]
+    names = [(1000 + i, "_".join(prose(i, 5)) + "_1000") for i in range(60)]
+    docs = documents(secrets + names)
+    found = {r["doc_id"]: r["spans"] for r in secret_scan.scan_documents(docs, secret_scan.random_cutoffs(docs)).collect()}
+    assert sum(found[n] == f"random:0:{n}" for n, _ in secrets) >= 4
+    assert sum(bool(found[i]) for i, _ in names) <= 2
+
+
+def test_known_formats_equal_plain_regular_expressions(documents):
+    # Texts made up for the test from pieces of secrets and of ordinary text.
+    rng = random.Random(12)
+    pieces = ["password", "Token", "api_key", "apikey", "=", ": ", ":", '"', "'", " ", "abc", "x" * 7, "AKIA", "Q7" * 9, "0123456789abcdef" * 2, "deadbeef" * 3, "é", "\n", "=="]
+    texts = [(i, "".join(rng.choices(pieces, k=rng.randint(1, 25)))) for i in range(400)]
+    forms = {
+        "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[1]) >= 6),
+        "access": (r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20),
+        "hex": (r"[0-9a-f]+", lambda m: len(m[0]) >= 24),
+    }
+    found = {r["doc_id"]: r["spans"] for r in secret_scan.scan_documents(documents(texts), {}).collect()}
+    for i, text in texts:
+        spans = [(m.start(), k, m.end()) for k, (pattern, keep) in enumerate(forms.values()) for m in re.finditer(pattern, text) if keep(m)]
+        assert found[i] == ",".join(f"{list(forms)[k]}:{a}:{b}" for a, k, b in sorted(spans))
