@@ -114,9 +114,7 @@ def learn_weights(pages: DataFrame, max_pages: int = 20_000) -> dict[str, float]
     share = max_pages / max(1, labelled.count())
     drawn = labelled.where(F.pmod("h", F.lit(1_000_000)) < share * 1_000_000).select("html")
     rows = drawn.mapInPandas(counted, "kind string, content boolean, n long").groupBy("kind", "content").agg(F.sum("n").alias("n"))
-    # Tag names are free text: the most frequent ones get weights of their own, others the default.
-    top = rows.orderBy(F.desc("n"), "kind", "content").limit(500).collect()
-    counts = {(r["kind"], r["content"]): r["n"] for r in top}
+    counts = {(r["kind"], r["content"]): r["n"] for r in rows.collect()}  # at most the tag names of ``max_pages`` pages
     weights = {"text": 1.0, "link": 0.2, "outside": -2.0, "left_out": -1.0, "<>": -0.5}
     for kind in {k for k, _ in counts}:
         odds = math.log((counts.get((kind, True), 0) + 1) / (counts.get((kind, False), 0) + 1))
