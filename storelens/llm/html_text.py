@@ -2,10 +2,12 @@
 
 A page is read as one sequence: words score positive, tags negative, and the
 contiguous stretch with the highest sum is the content region, found by one
-linear scan.  The weights are learned from pages whose markup names the
-article (an ``article`` or ``main`` element): each kind of word and each tag
-gets the log-odds of standing inside it.  Parts of the region that are menus,
-adverts, notices, forms, reader comments and the like are left out of the text.
+linear scan.  What a tag costs is learned from pages whose markup names the
+article (an ``article`` or ``main`` element): as many words as the text after
+such a tag needs before it more likely belongs to the article than to a menu,
+advert or footer.  So the scan also finds the article of pages that name none
+of their parts.  Where parts are named, menus, adverts, notices, forms, reader
+comments and the like inside the region are left out of the text.
 """
 
 from __future__ import annotations
@@ -40,24 +42,29 @@ BOILERPLATE = re.compile(
 COMMENTS = re.compile(r"comment|repl|disqus", re.I)
 # The class of an article that is itself a reader's comment.
 COMMENT = re.compile(r"\bclass\s*=\s*[\"']?(?:[^\"'>]*\s)?(?:comment|reply)(?![\w-])", re.I)
-LEAST_TAG_COST, MARKED_TAG_COST = -0.1, -0.0001
+# Elements that only name a part of the page; the scan takes them all for ``div``, so that it learns nothing from their names.
+NAMED = MAIN | {"nav", "aside", "footer", "header", "section", "body", "menu", "dialog", "form"}
+# What a word scores by where it stands; in links less, as menus consist of them.
+WORD = {"text": 1.0, "outside": -1.5, "left_out": -0.5, "skipped": 0.0}
+LINK_WORD, LEAST_TAG_COST, MARKED_TAG_COST = 0.2, 0.1, 0.0001
+UNKNOWN_TAG_COST = 3.0  # without any labelled page
 
 
-def read_page(page: str) -> tuple[list[tuple[str, int, str]], bool]:
+def read_page(page: str) -> tuple[list[tuple[str, float, str]], bool]:
     """The page as items (kind, number of words, text), tags having kind ``<name>``; and whether it names its main element.
 
-    Text kinds: ``text``, ``link`` (inside a link), ``outside`` (outside the main
-    element of a page that has one), ``left_out``, and ``skipped`` (left out, but inside
-    the main element, so it says nothing about where the article ends).
+    Text kinds: ``text``, ``outside`` (outside the main element of a page that has
+    one), ``left_out``, and ``skipped`` (left out, but inside the main element, so it
+    says nothing about where the article ends).  Words in links count ``LINK_WORD`` each.
     """
-    items: list[tuple[str, int, str]] = []
+    items: list[tuple[str, float, str]] = []
     stack: list[tuple[str, bool, bool]] = []  # open containers: name, left out, reader comments
     at, link, marked, inner = 0, False, re.search(r"<(?:article|main)\b", page, re.I) is not None, 0
 
     def text(piece: str) -> None:
         if piece:
-            kind = ("skipped" if inner else "left_out") if stack and stack[-1][1] else "outside" if marked and not inner else "link" if link else "text"
-            items.append((kind, len(piece.split()), html.unescape(piece) if "&" in piece else piece))
+            kind = ("skipped" if inner else "left_out") if stack and stack[-1][1] else "outside" if marked and not inner else "text"
+            items.append((kind, len(piece.split()) * (LINK_WORD if link else 1), html.unescape(piece) if "&" in piece else piece))
 
     for m in TOKEN.finditer(page):
         text(page[at : m.start()])
@@ -65,7 +72,7 @@ def read_page(page: str) -> tuple[list[tuple[str, int, str]], bool]:
         name = (m[3] or "").lower()
         if not name:
             continue
-        items.append((f"<{name}>", 0, "" if name in INLINE else " "))
+        items.append((f"<{'div' if name in NAMED else name}>", 0, "" if name in INLINE else " "))
         if name == "a":
             link = not m[2]
         if name not in CONTAINERS:
@@ -92,53 +99,71 @@ def read_page(page: str) -> tuple[list[tuple[str, int, str]], bool]:
     return items, marked
 
 
-def learn_weights(pages: DataFrame, max_pages: int = 20_000) -> dict[str, float]:
-    """Weights per item kind from about ``max_pages`` of the pages that name their main element.
+def blocks(items: list[tuple[str, float, str]]) -> Iterator[tuple[str, int, int]]:
+    """Stretches of the page without a block tag inside: the tag before it, first item, and the item after its last."""
+    tag, start = "<div>", 0
+    for i, (kind, _, gap) in enumerate(items):
+        if kind[0] == "<" and gap:
+            if i > start:
+                yield tag, start, i
+            tag, start = kind, i + 1
+    if len(items) > start:
+        yield tag, start, len(items)
+
+
+def tag_cost(sizes: dict[tuple[int, bool], int]) -> float:
+    """The number of words up to which texts count as boilerplate, so that the fewest words are misjudged.
 
-    Word kinds keep their log-odds of being content; tags always cost something.
+    ``sizes`` has the number of texts by their size in words and whether they are content.
     """
+    wrong = sum(size * n for (size, content), n in sizes.items() if not content)
+    best, cost = wrong, LEAST_TAG_COST
+    for size in sorted({size for size, _ in sizes}):
+        wrong += size * (sizes.get((size, True), 0) - sizes.get((size, False), 0))
+        if wrong < best:
+            best, cost = wrong, float(size)
+    return cost
+
+
+def learn_weights(pages: DataFrame, max_pages: int = 20_000) -> dict[str, float]:
+    """Cost per tag, in words, from about ``max_pages`` of the pages that name their main element; ``<>`` stands for all other tags."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             seen: Counter = Counter()
             for page in batch["html"]:
-                items, inner = read_page(page)[0], 0
-                for i, (kind, n, _) in enumerate(items):
-                    content = kind in ("text", "link")
-                    if kind[0] == "<":  # a tag stands where the text after it stands
-                        content = next((k in ("text", "link") for k, words, _ in items[i + 1 : i + 4] if words), False)
-                    seen[kind, content] += n or kind[0] == "<"
-            yield pd.DataFrame([(k, c, n) for (k, c), n in seen.items()], columns=["kind", "content", "n"])
+                items = read_page(page)[0]
+                for tag, start, stop in blocks(items):
+                    size = sum(n for _, n, _ in items[start:stop])
+                    if size:
+                        step = 2 ** max(0, int(math.log2(size)) - 6)  # long texts by about a hundredth of their size
+                        seen[tag, math.ceil(size / step) * step, any(n and kind == "text" for kind, n, _ in items[start:stop])] += 1
+            yield pd.DataFrame([(*key, n) for key, n in seen.items()], columns=["tag", "size", "content", "n"])
 
     labelled = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]")).select("html", F.xxhash64("html").alias("h"))
     share = max_pages / max(1, labelled.count())
     drawn = labelled.where(F.pmod("h", F.lit(1_000_000)) < share * 1_000_000).select("html")
-    rows = drawn.mapInPandas(counted, "kind string, content boolean, n long").groupBy("kind", "content").agg(F.sum("n").alias("n"))
-    counts = {(r["kind"], r["content"]): r["n"] for r in rows.collect()}  # at most the tag names of ``max_pages`` pages
-    weights = {"text": 1.0, "link": 0.2, "outside": -2.0, "left_out": -1.0, "<>": -0.5}
-    for kind in {k for k, _ in counts}:
-        odds = math.log((counts.get((kind, True), 0) + 1) / (counts.get((kind, False), 0) + 1))
-        if kind[0] == "<":
-            weights[kind] = min(LEAST_TAG_COST, max(-1.0, odds))
-        elif kind in ("text", "outside"):
-            weights[kind] = max(0.5, min(odds, 2.0)) if kind == "text" else min(-0.5, max(odds, -3.0))
-    return weights
+    rows = drawn.mapInPandas(counted, "tag string, size long, content boolean, n long").groupBy("tag", "size", "content").agg(F.sum("n").alias("n"))
+    sizes: dict[str, Counter] = {"<>": Counter()}
+    for r in rows.collect():  # at most the tag names of ``max_pages`` pages, each with some hundred sizes
+        for tag in (r["tag"], "<>"):
+            sizes.setdefault(tag, Counter())[r["size"], r["content"]] += r["n"]
+    return {tag: tag_cost(found) if found else UNKNOWN_TAG_COST for tag, found in sizes.items()}
 
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """Text of the best-scoring region; empty when the page has no words that count for content."""
     items, marked = read_page(page or "")
-    best, span, total, start = 0.0, (0, 0), 0.0, 0
-    for i, (kind, n, _) in enumerate(items):
-        if kind[0] == "<":  # where the main element is named, words outside it already mark its ends
-            total += MARKED_TAG_COST if marked else weights.get(kind, weights["<>"])
-        elif kind != "skipped":
-            total += weights[kind] * n
+    best, span, total, begin = 0.0, (0, 0), 0.0, 0
+    for tag, start, stop in blocks(items):
+        words = sum(WORD[kind] * n for kind, n, _ in items[start:stop] if kind[0] != "<")
+        # Where the main element is named, words outside it already mark its ends.
+        total += words - (MARKED_TAG_COST if marked or not words else weights.get(tag, weights["<>"]))
         if total <= 0:
-            total, start = 0.0, i + 1
+            total, begin = 0.0, stop
         elif total > best:
-            best, span = total, (start, i + 1)
-    return " ".join("".join(t for kind, _, t in items[span[0] : span[1]] if kind not in ("outside", "left_out", "skipped")).split())
+            best, span = total, (begin, stop)
+    return " ".join("".join(t for kind, _, t in items[span[0] : span[1]] if kind[0] == "<" or kind == "text").split())
 
 
 def extract_pages(pages: DataFrame, weights: dict[str, float]) -> DataFrame:

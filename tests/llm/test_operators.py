@@ -155,7 +155,7 @@ def test_sequences_hold_documents_without_an_id_and_texts_that_share_one(documen
 
 
 def test_main_text_without_boilerplate():
-    weights = {"text": 1.5, "link": 0.2, "outside": -2.0, "left_out": -1.0, "<>": -0.5, "<p>": -0.1}
+    weights = {"<>": 0.5, "<p>": 0.1}
     page = "<nav><a>Home</a></nav><article><h1>T&amp;T</h1><p>Some  <b>bo</b>ld text</p><div class='ad'>Buy now</div><ul><li>x</ul></article><footer>f</footer>"
     assert html_text.main_text(page, weights) == "T&T Some bold text x"
     assert html_text.main_text(None, weights) == html_text.main_text("<p></p>", weights) == ""
@@ -163,7 +163,7 @@ def test_main_text_without_boilerplate():
 
 
 def test_main_text_of_pages_whose_classes_name_other_parts():
-    weights = {"text": 1.5, "link": 0.2, "outside": -2.0, "left_out": -1.0, "<>": -0.5, "<p>": -0.1}
+    weights = {"<>": 0.5, "<p>": 0.1}
     for page in (
         '<body><main class="site-main has-sidebar"><p>The story itself</p></main></body>',
         '<body><article class="post share-enabled"><p>The story itself</p></article></body>',
@@ -175,6 +175,35 @@ def test_main_text_of_pages_whose_classes_name_other_parts():
         assert html_text.main_text(page, weights) == "The story itself", page
 
 
+def test_main_text_of_pages_that_name_no_part(spark):
+    def page(i, part, main, ad):
+        menu = "".join(f"<li><a href='/{w}'>{w}</a></li>" for w in prose(i, 6))
+        story = "".join(f"<p>{' '.join(prose(i + k, 5 + (i * k) % 60))}</p>" for k in range(1, 5))
+        return f"<body><{part}><ul>{menu}</ul></{part}><div{ad}>Buy <b>now</b> {' '.join(prose(i, i % 9))}</div><{main}><h1>Title {i}</h1>{story}</{main}><{part}>&copy; {' '.join(prose(i, 4))}</{part}></body>"
+
+    named = [page(i, "nav", "article", " class='ad'") for i in range(60)]
+    unnamed = [page(i, "div", "div", "") for i in range(60)]
+    pages = spark.createDataFrame([(i, None, h) for i, h in enumerate([*named, *unnamed, None, ""])], "page_id long, url string, html string")
+    weights = html_text.learn_weights(pages)
+    texts = {r["page_id"]: r["text"] for r in html_text.extract_pages(pages, weights).collect()}
+    assert len(texts) == 122 and texts[120] == texts[121] == ""
+    for i in range(60):
+        assert texts[i] == texts[60 + i] == " ".join([f"Title {i}", *(" ".join(prose(i + k, 5 + (i * k) % 60)) for k in range(1, 5))])
+    assert html_text.learn_weights(pages.where("page_id >= 60")) == {"<>": html_text.UNKNOWN_TAG_COST}
+
+
+def test_region_has_the_best_sum_of_all_stretches():
+    pick = random.Random(5)
+    weights = {"<>": 2.0, "<p>": 0.5, "<li>": 4.0}
+    for _ in range(200):
+        parts = [(pick.choice(["p", "li", "td"]), pick.randrange(7)) for _ in range(pick.randrange(1, 9))]
+        page = "".join(f"<{tag}>{' '.join(f'w{i}' for _ in range(n))}" for i, (tag, n) in enumerate(parts))
+        scores = [n - weights.get(f"<{tag}>", 2.0) if n else -html_text.MARKED_TAG_COST for tag, n in parts]
+        best = max(sum(scores[a:b]) for a in range(len(parts)) for b in range(a, len(parts) + 1))
+        found = {int(w[1:]) for w in html_text.main_text(page, weights).split()}
+        assert (sum(scores[min(found) : max(found) + 1]) if found else 0) == pytest.approx(max(best, 0), abs=0.01)
+
+
 def test_archives_round_trip(spark, scratch):
     big = "<p>é WARC/1.1\r\n\r\n" + "x" * 1200
     rows = [(1, "http://a", big), (2, "http://b", big), (3, None, "small"), (4, "http://d", "small"), (5, "http://e", None), (6, "http://f", big)]
