@@ -1,9 +1,9 @@
 """Quality classifier: attention over a document's passages, learned from document labels alone.
 
-A document is a bag of passages of 64 words.  Every passage gets surface
-features (word lengths, symbols, capitals, digits, repetition) and is encoded by
-a small layer; gated attention weighs the passages, and the weighted sum is
-scored.  Only documents carry labels: the attention learns which passages
+A document is a bag of passages of 64 words.  Every passage is encoded by a small
+layer from its words, each hashed to one of 256 learned embeddings, and from
+surface features (word lengths, symbols, capitals, digits, repetition); gated
+attention weighs the passages, and the weighted sum is scored.  Only documents carry labels: the attention learns which passages
 decide them.  Training runs on a bounded sample with NumPy, in small batches of
 documents, so its time does not depend on the sample's size; scoring streams
 every whole text through Arrow batches.
@@ -23,6 +23,7 @@ from storelens.llm._hashing import hash_words, slices
 from storelens.llm._ragged import take
 
 PASSAGE = 64
+EMBEDDINGS = 256
 HIDDEN = 16
 _KINDS = np.zeros((256, 5), dtype=np.float32)  # symbols, capitals, digits, other punctuation, non-ASCII
 for _i, _members in enumerate((b"#*$%&|<>", bytes(range(65, 91)), b"0123456789", b"!?;:\"'()[]{}=/\\_~^@+", bytes(range(128, 256)))):
@@ -36,8 +37,8 @@ class Model(NamedTuple):
     weights: dict[str, np.ndarray]
 
 
-def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Features of every passage, and each document's first passage (one entry more than documents).
+def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Surface features of every passage, its number of words per embedding, and each document's first passage (one entry more than documents).
 
     A document without words has one passage of zeros.
     """
@@ -45,14 +46,16 @@ def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     counts = np.diff(words.first)
     per_doc = np.maximum(1, -(-counts // PASSAGE))
     first = np.concatenate(([0], np.cumsum(per_doc)))
-    out = np.zeros((first[-1], FEATURES), dtype=np.float32)
+    out, used = np.zeros((first[-1], FEATURES), dtype=np.float32), np.zeros((first[-1], EMBEDDINGS), dtype=np.uint8)
     if not len(words.starts):
-        return out, first
+        return out, used, first
     doc = np.repeat(np.arange(len(counts)), counts)
     passage = first[doc] + (np.arange(len(doc)) - words.first[doc]) // PASSAGE
     heads = np.flatnonzero(np.diff(passage, prepend=-1))
     rows = passage[heads]
     n = np.diff(np.append(heads, len(passage))).astype(np.float32)
+    cells, n_cells = np.unique(passage * EMBEDDINGS + (words.hashes % np.uint64(EMBEDDINGS)).astype(np.int64), return_counts=True)
+    used.ravel()[cells] = n_cells
     length = (words.ends - words.starts).astype(np.float32)
     chars = np.add.reduceat(length, heads)
     for k in range(_KINDS.shape[1]):
@@ -70,7 +73,13 @@ def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         again[order[1:]] = (words.hashes[order[1:]] == words.hashes[order[:-1]]) & (group[order[1:]] == group[order[:-1]])
         out[rows, at + k] = np.add.reduceat(again, heads) / n
     out[rows, at + 4] = np.log1p(n) / 5
-    return out, first
+    return out, used, first
+
+
+def _inputs(surface: np.ndarray, used: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Encoder input of passages: standardised surface features, then word shares whose squares add up to one."""
+    shares = np.sqrt(used / np.maximum(1, used.sum(1, keepdims=True, dtype=np.float32)))
+    return np.hstack(((surface - mean) / scale, shares))
 
 
 def _forward(x: np.ndarray, first: np.ndarray, w: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
@@ -84,14 +93,14 @@ def _forward(x: np.ndarray, first: np.ndarray, w: dict[str, np.ndarray]) -> dict
     return {"h": h, "t": t, "g": g, "a": a, "z": z, "p": 1 / (1 + np.exp(-np.clip(z @ w["score"] + w["score_bias"], -30, 30)))}
 
 
-def train(x: np.ndarray, first: np.ndarray, y: np.ndarray, steps: int = 1200, batch: int = 256, rate: float = 0.01, decay: float = 1e-4) -> Model:
+def train(surface: np.ndarray, used: np.ndarray, first: np.ndarray, y: np.ndarray, steps: int = 1200, batch: int = 256, rate: float = 0.01, decay: float = 1e-4) -> Model:
     """Fit encoder, gated attention and score together by gradient descent on the documents' log loss.
 
     Each step takes ``batch`` documents, in an order drawn anew for every pass over them.
     """
-    mean, scale = x.mean(0), x.std(0) + 1e-3
-    all_x, all_first, all_y, rng = (x - mean) / scale, first, y, np.random.default_rng(7)
-    shapes = {"encode": (x.shape[1], HIDDEN), "encode_bias": (HIDDEN,), "attend": (HIDDEN, HIDDEN), "gate": (HIDDEN, HIDDEN), "pick": (HIDDEN,), "score": (HIDDEN,), "score_bias": (1,)}
+    mean, scale = surface.mean(0, dtype=np.float64).astype(np.float32), surface.std(0, dtype=np.float64).astype(np.float32) + np.float32(1e-3)
+    all_first, all_y, rng = first, y, np.random.default_rng(7)
+    shapes = {"encode": (FEATURES + EMBEDDINGS, HIDDEN), "encode_bias": (HIDDEN,), "attend": (HIDDEN, HIDDEN), "gate": (HIDDEN, HIDDEN), "pick": (HIDDEN,), "score": (HIDDEN,), "score_bias": (1,)}
     w = {k: rng.normal(0, 0.3, s) if len(s) > 1 or k in ("pick", "score") else np.zeros(s) for k, s in shapes.items()}
     moment, square = {k: np.zeros(s) for k, s in shapes.items()}, {k: np.zeros(s) for k, s in shapes.items()}
     weight = np.where(y == 1, 0.5 / max(y.mean(), 1e-6), 0.5 / max(1 - y.mean(), 1e-6))
@@ -100,7 +109,7 @@ def train(x: np.ndarray, first: np.ndarray, y: np.ndarray, steps: int = 1200, ba
         if not len(queue):
             queue = rng.permutation(len(all_y))
         rows, queue = queue[:batch], queue[batch:]
-        x, first = take(all_x, all_first, rows)
+        x, first = _inputs(take(surface, all_first, rows)[0], take(used, all_first, rows)[0], mean, scale), take(surface, all_first, rows)[1]
         y, counts, balance = all_y[rows], np.diff(first), weight[rows] / len(rows)
         f = _forward(x, first, w)
         h, t, g, a = f["h"], f["t"], f["g"], f["a"]
@@ -119,10 +128,12 @@ def train(x: np.ndarray, first: np.ndarray, y: np.ndarray, steps: int = 1200, ba
     return Model(mean, scale, w)
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 6_000) -> Model | None:
+def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 6_000, max_passages: int = 64) -> Model | None:
     """Fit on about ``max_labelled`` of the labelled documents, drawn by a hash of their id; None without both labels.
 
     ``labels`` has doc_id and quality (1 good, 0 bad); rows held out for testing must be left out by the caller.
+    Of a longer document, ``max_passages`` passages spread evenly over its whole text take part in the fit, so
+    that what reaches the driver is bounded.
     """
     marked = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("label"))
     share = max_labelled / max(1, marked.count())
@@ -131,23 +142,28 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 6_000) -> Model
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in slices(batch["text"]):
-                x, first = passages(batch["text"][start:stop])
-                lists = pa.ListArray.from_arrays(pa.array(first * FEATURES, pa.int32()), pa.array(x.ravel(), pa.float32()))
-                yield pa.RecordBatch.from_arrays([batch["label"][start:stop], lists], ["label", "features"])
-
-    # Sorted, so that the fit does not depend on the order in which tasks end.
-    rows = docs.select("doc_id", "text").join(drawn, "doc_id").select("label", "text").mapInArrow(featured, "label int, features array<float>").toArrow()
+                surface, used, first = passages(batch["text"][start:stop])
+                spread = [np.linspace(a, b - 1, min(b - a, max_passages)).astype(np.int64) for a, b in zip(first[:-1], first[1:])]
+                columns = [pa.array([part[rows].tobytes() for rows in spread], pa.binary()) for part in (surface, used)]
+                yield pa.RecordBatch.from_arrays([batch["label"][start:stop], *columns], ["label", "surface", "used"])
+
+    drawn_docs = docs.select("doc_id", "text").join(drawn, "doc_id").select("label", "text")
+    rows = drawn_docs.mapInArrow(featured, "label int, surface binary, used binary").toArrow()
+    rows = rows.sort_by([(c, "ascending") for c in rows.column_names])  # so that the fit does not depend on the order in which tasks end
     y = rows["label"].to_numpy()
     if not len(y) or y.min() == y.max():
         return None
-    bags = [np.asarray(v, dtype=np.float32).reshape(-1, FEATURES) for v in rows["features"].to_numpy()]
-    order = sorted(range(len(bags)), key=lambda i: (y[i], bags[i].tobytes()))
-    bags, y = [bags[i] for i in order], y[order]
-    return train(np.concatenate(bags).astype(np.float64), np.concatenate(([0], np.cumsum([len(b) for b in bags]))), y)
+    surface = np.frombuffer(b"".join(rows["surface"].to_pylist()), np.float32).reshape(-1, FEATURES)
+    used = np.frombuffer(b"".join(rows["used"].to_pylist()), np.uint8).reshape(-1, EMBEDDINGS)
+    counts = [len(v) // EMBEDDINGS for v in rows["used"].to_pylist()]
+    return train(surface, used, np.concatenate(([0], np.cumsum(counts))), y)
 
 
 def score_documents(docs: DataFrame, model: Model | None, threshold: float = 0.7) -> DataFrame:
-    """One row per document: doc_id, score (0 to 1, higher is better) and predicted.  Without a model every score is 0.5."""
+    """One row per document: doc_id, score (0 to 1, higher is better) and predicted.  Without a model every score is 0.5.
+
+    Null texts score like empty ones; repeated rows each get a row of their own, with equal scores.
+    """
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,8 +171,8 @@ def score_documents(docs: DataFrame, model: Model | None, threshold: float = 0.7
                 if model is None:
                     p = np.full(stop - start, 0.5)
                 else:
-                    x, first = passages(batch["text"][start:stop])
-                    p = _forward((x - model.mean) / model.scale, first, model.weights)["p"]
+                    surface, used, first = passages(batch["text"][start:stop])
+                    p = _forward(_inputs(surface, used, model.mean, model.scale), first, model.weights)["p"]
                 yield pa.RecordBatch.from_arrays([batch["doc_id"][start:stop], pa.array(p, pa.float64())], ["doc_id", "score"])
 
     scores = docs.select("doc_id", "text").mapInArrow(scored, f"doc_id {dict(docs.dtypes)['doc_id']}, score double")

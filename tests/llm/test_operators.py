@@ -232,6 +232,16 @@ def test_classifier_ranks_held_out_documents(spark, documents):
     assert 0 <= scores[1] <= 1 and quality_classifier.fit(docs, labels.where("quality = 1")) is None
 
 
+def test_classifier_tells_words_apart_that_look_alike(spark, documents):
+    # Both kinds of text draw from one pool of made-up five-letter words; only which half they use differs.
+    pick = random.Random(8)
+    pool = sorted({"".join(pick.choices(string.ascii_lowercase, k=5)) for _ in range(80)})
+    docs = documents([(i, " ".join(pick.choices(pool[i % 2 :: 2], k=150))) for i in range(300)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    scores = {r["doc_id"]: r["predicted"] for r in quality_classifier.score_documents(docs, quality_classifier.fit(docs, labels, max_passages=2)).collect()}
+    assert sum(scores[i] == i % 2 for i in range(200, 300)) >= 95
+
+
 def test_single_secrets_of_each_length_are_found_and_names_are_not(documents):
     # Random strings made up for the test; none is a real credential.
     rng = random.Random(11)
