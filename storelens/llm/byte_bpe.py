@@ -24,6 +24,7 @@ import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from storelens.llm._hashing import slices
 from storelens.llm._ragged import take
@@ -31,6 +32,7 @@ from storelens.llm._ragged import take
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 4 << 20
+GROUP_BYTES = 64 << 20  # of text for each group of distinct words, so that groups grow in number with the corpus, not in size
 DECODED_AT_ONCE = 1 << 18  # ids, so that work arrays stay small
 
 
@@ -93,7 +95,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """One row per document: doc_id and ``ids`` (array of int), without special tokens.  Null and empty texts have no ids."""
     id_type = dict(docs.dtypes)["doc_id"]
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-n_bytes // GROUP_BYTES))
     blocks = (
         docs.select("doc_id", "text")
         .mapInArrow(_blocks, f"block long, doc_ids array<{id_type}>, counts array<int>, words binary, positions binary")
@@ -105,7 +108,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             for i in range(len(batch)):
                 words = _split_words(batch["words"][i].as_py())
                 order, first = _by_bucket(words, buckets)
-                parts = [p for p in range(buckets) if first[p + 1] > first[p]]
+                parts = np.flatnonzero(np.diff(first)).tolist()
                 lists = [_join_words([words[k] for k in order[first[p] : first[p + 1]]]) for p in parts]
                 block = pa.array([batch["block"][i].as_py()] * len(parts), pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), block, pa.array(lists, pa.binary())], ["part", "block", "words"])

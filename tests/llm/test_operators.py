@@ -113,6 +113,17 @@ def test_encoding_equals_library_and_round_trips(documents):
         assert r["ids"] == coder.encode_ordinary(text) and bytes(r["decoded"]) == text.encode()
 
 
+def test_encoding_is_the_same_in_many_word_groups(documents, monkeypatch):
+    # Every byte is a token of its own in this made-up vocabulary, and a few pairs are merged.
+    ranks = {bytes([i]): i for i in range(256)} | {b" w": 256, b"w1": 257, b"12": 258}
+    coder = tiktoken.Encoding("test", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    docs = documents(ODD)
+    monkeypatch.setattr(byte_bpe, "GROUP_BYTES", 500)  # about a hundred groups, many without words
+    got = byte_bpe.encode_documents(docs, ranks).collect()
+    assert len(got) == len(ODD) and all(r["ids"] == coder.encode_ordinary(dict(ODD)[r["doc_id"]] or "") for r in got)
+    assert byte_bpe.encode_documents(docs.where("false"), ranks).count() == 0
+
+
 def test_packing_keeps_everything_and_respects_conflicts(documents):
     docs = documents([(i, " ".join(prose(i % 40, 20 + i % 90))) for i in range(10, 300)] + ODD[:4] + ODD[7:])
     measured = packing.measured(docs)
