@@ -8,15 +8,20 @@ from pyspark.sql import functions as F
 from storelens.operators._util import colref, require_comparable
 
 
-def dedup_rows(df: DataFrame) -> DataFrame:
-    """Keep one row of each set of rows equal in every column (nulls equal each other).
+def equal_rows_together(df: DataFrame) -> DataFrame:
+    """``df`` dealt out so that equal rows share a partition, for a group-by on all columns to follow.
 
-    Planned as a hash aggregate on all columns: partial dedup inside each
-    partition before the shuffle, so a row repeated many times is shuffled at
-    most once per partition.
+    Most rows of a table are distinct, so a group-by straight after the scan would hold
+    nearly all rows of a file split in memory before it passes one on.  After this shuffle
+    it holds one shuffle partition's distinct rows, and needs no further shuffle.
     """
+    return df.repartition(*[colref(c) for c in df.columns])
+
+
+def dedup_rows(df: DataFrame) -> DataFrame:
+    """Keep one row of each set of rows equal in every column (nulls equal each other), with one shuffle of the rows."""
     require_comparable(df, df.columns, "dedup_rows")
-    return df.dropDuplicates()
+    return equal_rows_together(df).dropDuplicates()
 
 
 def dedup_audit(df: DataFrame) -> DataFrame:
@@ -26,7 +31,7 @@ def dedup_audit(df: DataFrame) -> DataFrame:
     scanned and shuffled once.
     """
     require_comparable(df, df.columns, "dedup_audit")
-    groups = df.groupBy(*[colref(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    groups = equal_rows_together(df).groupBy(*[colref(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
     counts = groups.agg(
         F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("rows_before"),
         F.count(F.lit(1)).alias("rows_after"),

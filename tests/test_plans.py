@@ -7,8 +7,9 @@ import io
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from storelens.plans import analysis, cleaning, profiles
+from storelens.plans import analysis, cleaning, jobs, profiles, report
 from tests.conftest import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -87,13 +88,34 @@ def test_quarantine_filter_runs_before_the_dedup_shuffle(spark):
 
 
 def test_dedup_aggregates_before_its_shuffle(spark):
-    """A row repeated very often is collapsed inside each map task before the shuffle."""
-    from storelens.operators.dedup import dedup_rows
+    """Rows meet their copies after the one shuffle: before it, nearly every row of a file split would be held in memory."""
+    from storelens.operators.dedup import dedup_audit, dedup_rows
     from storelens.plans import listings as L
 
-    tree = plan(dedup_rows(L.read_listings(spark, data_dir("sf0.001")))).split("\n\n")[0]
-    below_exchange = tree[tree.index("Exchange"):]
-    assert "HashAggregate" in below_exchange
+    for dedup in (dedup_rows, dedup_audit):
+        text = plan(dedup(L.read_listings(spark, data_dir("sf0.001"))))
+        above, below_exchange = text.split("\n\n")[0].rsplit("Exchange", 1)
+        assert "HashAggregate" in above and "HashAggregate" not in below_exchange
+        assert text.count("hashpartitioning") == 1
+
+
+# Queries over deduplicated listings, with the table they write where they are jobs.
+DEDUPLICATED = {
+    "listing_report": "listings",
+}
+
+
+@pytest.mark.parametrize("name", DEDUPLICATED)
+def test_listings_are_not_gathered_before_the_dedup_shuffle(spark, scratch, monkeypatch, name):
+    module = next(m for m in (analysis, cleaning, profiles, jobs, report) if getattr(getattr(m, name, None), "__module__", "") == m.__name__)
+    if written := DEDUPLICATED[name]:
+        trees, save = [], DataFrameWriter.save
+        monkeypatch.setattr(DataFrameWriter, "save", lambda self, path, **kw: (trees.append((path, plan(self._df))), save(self, path, **kw))[1])
+        getattr(module, name)(spark, data_dir("sf0.001"), scratch)
+        text = next(text for path, text in trees if f"/{written}/" in path)
+    else:
+        text = plan(getattr(module, name)(spark, data_dir("sf0.001")))
+    assert "HashAggregate" not in text.split("\n\n")[0].rsplit("Exchange", 1)[1]
 
 
 def test_fused_aggregate_scans_once(spark):
