@@ -102,6 +102,7 @@ def test_dedup_aggregates_before_its_shuffle(spark):
 # Queries over deduplicated listings, with the table they write where they are jobs.
 DEDUPLICATED = {
     "listing_report": "listings",
+    "random_sample": None,
 }
 
 
