@@ -103,6 +103,7 @@ def test_dedup_aggregates_before_its_shuffle(spark):
 DEDUPLICATED = {
     "listing_report": "listings",
     "random_sample": None,
+    "clean_missing_counts": None,
 }
 
 
