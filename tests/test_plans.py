@@ -104,6 +104,7 @@ DEDUPLICATED = {
     "listing_report": "listings",
     "random_sample": None,
     "clean_missing_counts": None,
+    "correlation_matrix": None,
 }
 
 
