@@ -105,6 +105,7 @@ DEDUPLICATED = {
     "random_sample": None,
     "clean_missing_counts": None,
     "correlation_matrix": None,
+    "dedup_rows": None,
 }
 
 
