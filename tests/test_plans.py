@@ -106,6 +106,7 @@ DEDUPLICATED = {
     "clean_missing_counts": None,
     "correlation_matrix": None,
     "dedup_rows": None,
+    "describe_numeric": None,
 }
 
 
