@@ -107,6 +107,7 @@ DEDUPLICATED = {
     "correlation_matrix": None,
     "dedup_rows": None,
     "describe_numeric": None,
+    "rating_histogram_include_lowest": None,
 }
 
 
