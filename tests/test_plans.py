@@ -108,6 +108,7 @@ DEDUPLICATED = {
     "dedup_rows": None,
     "describe_numeric": None,
     "rating_histogram_include_lowest": None,
+    "listing_clean_job": "listings",
 }
 
 
