@@ -109,6 +109,7 @@ DEDUPLICATED = {
     "describe_numeric": None,
     "rating_histogram_include_lowest": None,
     "listing_clean_job": "listings",
+    "project_listing": None,
 }
 
 
