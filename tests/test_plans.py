@@ -110,6 +110,7 @@ DEDUPLICATED = {
     "rating_histogram_include_lowest": None,
     "listing_clean_job": "listings",
     "project_listing": None,
+    "rating_histogram": None,
 }
 
 
