@@ -111,6 +111,7 @@ DEDUPLICATED = {
     "listing_clean_job": "listings",
     "project_listing": None,
     "rating_histogram": None,
+    "top_by_rating": None,
 }
 
 
