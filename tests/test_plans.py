@@ -112,6 +112,7 @@ DEDUPLICATED = {
     "project_listing": None,
     "rating_histogram": None,
     "top_by_rating": None,
+    "top_rated_categories": None,
 }
 
 
