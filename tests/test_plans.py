@@ -113,6 +113,7 @@ DEDUPLICATED = {
     "rating_histogram": None,
     "top_by_rating": None,
     "top_rated_categories": None,
+    "write_clean": "parquet",
 }
 
 
