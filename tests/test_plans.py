@@ -114,6 +114,7 @@ DEDUPLICATED = {
     "top_by_rating": None,
     "top_rated_categories": None,
     "write_clean": "parquet",
+    "clean_listings": None,
 }
 
 
