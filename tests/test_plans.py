@@ -115,6 +115,7 @@ DEDUPLICATED = {
     "top_rated_categories": None,
     "write_clean": "parquet",
     "clean_listings": None,
+    "price_summary_by_type": None,
 }
 
 
