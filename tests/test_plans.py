@@ -116,6 +116,7 @@ DEDUPLICATED = {
     "write_clean": "parquet",
     "clean_listings": None,
     "price_summary_by_type": None,
+    "top_by_installs": None,
 }
 
 
