@@ -117,6 +117,7 @@ DEDUPLICATED = {
     "clean_listings": None,
     "price_summary_by_type": None,
     "top_by_installs": None,
+    "numeric_ratings": None,
 }
 
 
