@@ -118,6 +118,7 @@ DEDUPLICATED = {
     "price_summary_by_type": None,
     "top_by_installs": None,
     "numeric_ratings": None,
+    "rating_buckets": None,
 }
 
 
