@@ -46,6 +46,16 @@ def test_near_keys_equal_brute_force(spark, monkeypatch):
     assert {(r.share, r.base_share) for r in keys.column_dependencies(df.limit(0)).collect()} == {(None, None)}
 
 
+def test_near_keys_count_few_column_sets(spark, monkeypatch):
+    rng, names, counted = random.Random(6), "abcdefgh", []
+    rows = {tuple(str(rng.randrange(n)) for n in (90, 70, 40, 30, 20, 9, 5, 3)) for _ in range(2000)}
+    df = spark.createDataFrame(list(rows), ", ".join(f"{n} string" for n in names))
+    count = keys._distinct_combinations
+    monkeypatch.setattr(keys, "_distinct_combinations", lambda rows, sets: (counted.extend(s for s in sets if len(s) > 1), count(rows, sets))[1])
+    assert {tuple(r) for r in keys.near_keys(df, 0.99).collect()} == _near_keys(rows, names, 0.99)
+    assert len(counted) < 150  # of 247 sets of two columns or more
+
+
 def test_changes_lead_from_the_old_version_to_the_new(spark):
     rng = random.Random(5)
     pick = lambda n: [(rng.choice([None, "a", "b"]), rng.choice([None, 1.5, 2.0])) for _ in range(n)]
