@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from storelens.operators import changes, keys
 from storelens.plans import listings as L
@@ -14,6 +15,7 @@ from storelens.plans import quality
 from storelens.sources.versions import read_latest
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck
+from tests.test_plans import plan, shuffles
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
@@ -83,6 +85,14 @@ def test_corrections_realign_and_capitalise(spark, scratch):
     assert quality.run_listing_correction(spark.createDataFrame([right], L.RAW_SCHEMA), scratch).collect() == []
 
 
+def test_corrections_shuffle_the_listings_once(spark, scratch, monkeypatch):
+    plans, save = {}, DataFrameWriter.save
+    monkeypatch.setattr(DataFrameWriter, "save", lambda self, path, **kw: (plans.update({path.split("/")[-2]: plan(self._df)}), save(self, path, **kw))[1])
+    quality.run_listing_correction(L.read_listings(spark, data_dir("sf0.001")), scratch)
+    assert {name: shuffles(text) for name, text in plans.items() if name != "changes"} == {"rows": 1, "old": 0, "new": 0}
+    assert "NOT in_new" in plans["changes"] and "NOT in_old" in plans["changes"]  # what both versions hold is not compared
+
+
 def test_suggestions_find_planted_misspellings(spark):
     # Labels made up for the test.
     genres = ["Puzzle"] * 60 + ["Puzle", "Pzuzle", "Puzzles", "puzzle", "Muzzle", "Pusle", "Trivia"] + ["Card"] * 40 + ["Cars", "card"]
