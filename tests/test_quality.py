@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, permutations
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -58,6 +59,41 @@ def test_near_keys_count_few_column_sets(spark, monkeypatch):
     assert len(counted) < 150  # of 247 sets of two columns or more
 
 
+def _dependencies(rows, names):
+    rows, found = set(rows), set()
+    for a, b in permutations(range(len(names)), 2):
+        best = {}
+        for (x, _), n in Counter((r[a], r[b]) for r in rows).items():
+            best[x] = max(best.get(x, 0), n)
+        found.add((names[a], names[b], sum(best.values()) / len(rows), max(Counter(r[b] for r in rows).values()) / len(rows)))
+    return found
+
+
+@pytest.mark.parametrize(("many", "frequent"), [(10_000, 1000), (20, 12), (20, 1), (0, 30), (0, 2)])
+def test_column_dependencies_equal_brute_force(spark, monkeypatch, many, frequent):
+    # Columns with few and many values, and one value that a third of the rows hold.
+    rng, names = random.Random(8), ["a", "b", "c", "d", "e"]
+    monkeypatch.setattr(keys, "MANY_VALUES", many)
+    monkeypatch.setattr(keys, "FREQUENT", frequent)
+    monkeypatch.setattr(keys, "ROWS_TOGETHER", 100)
+    value = lambda n: rng.choice(["often", None, *[str(rng.randrange(n))] * 3])
+    rows = [tuple(value(n) for n in (90, 40, 30, 5, 2)) for _ in range(500)] * 2
+    df = spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names))
+    assert {tuple(r) for r in keys.column_dependencies(df).collect()} == _dependencies(rows, names)
+
+
+def test_column_dependencies_shuffle_a_row_once_for_each_column_with_many_values(spark, monkeypatch):
+    monkeypatch.setattr(keys, "MANY_VALUES", 500)
+    plans, counts = [], keys._largest_counts
+    monkeypatch.setattr(keys, "_largest_counts", lambda *a: (plans.append((a[3], counts(*a))), plans[-1][1])[1])
+    keys.column_dependencies(L.read_listings(spark, data_dir("sf0.001")))
+    wide, found = plans[0]
+    text = plan(found)
+    assert wide and text.count("REPARTITION_BY_NUM") >= len(wide)
+    # value pairs are counted without another shuffle where a column has many values
+    assert not re.search(r"hashpartitioning\(x#\d+L?, b#\d+, y#", text)
+
+
 def test_changes_lead_from_the_old_version_to_the_new(spark):
     rng = random.Random(5)
     pick = lambda n: [(rng.choice([None, "a", "b"]), rng.choice([None, 1.5, 2.0])) for _ in range(n)]
