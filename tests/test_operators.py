@@ -70,6 +70,17 @@ def test_dedup_is_exact_and_idempotent(spark):
     assert dedup.dedup_audit(df).first() == (5, 3, 2)
 
 
+def test_dedup_in_more_partitions_than_set(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "ROWS_TOGETHER", 10)
+    df = spark.range(300).selectExpr("CAST(nullif(id % 100, 7) AS string) AS app", "id % 2 = 0 AS even")
+    expected = {(None if i % 100 == 7 else str(i % 100), i % 2 == 0) for i in range(300)}
+    once = dedup.dedup_rows(df)
+    assert once.rdd.getNumPartitions() == 30
+    assert sorted(map(str, map(tuple, once.collect()))) == sorted(map(str, expected))
+    assert dedup.dedup_audit(df).first() == (300, 100, 200)
+    assert dedup.dedup_rows(spark.readStream.format("rate").load()).isStreaming  # a stream cannot be counted
+
+
 def test_describe_numeric(spark):
     df = spark.createDataFrame([(1.0, None), (3.0, None), (None, 5.0)], "x double, y double")
     rows = {r.column_name: tuple(r)[1:] for r in profiling.describe_numeric(df, ["x", "y"]).collect()}

@@ -122,19 +122,41 @@ DEDUPLICATED = {
 }
 
 
-@pytest.mark.parametrize("name", DEDUPLICATED)
-def test_listings_are_not_gathered_before_the_dedup_shuffle(spark, scratch, monkeypatch, name):
+def dedup_plan(spark, scratch, monkeypatch, name) -> str:
+    """Plan of the query, or of the table it writes, that deduplicates the listings."""
     module = next(m for m in (analysis, cleaning, profiles, jobs, report) if getattr(getattr(m, name, None), "__module__", "") == m.__name__)
     if written := DEDUPLICATED[name]:
         trees, save = [], DataFrameWriter.save
         monkeypatch.setattr(DataFrameWriter, "save", lambda self, path, **kw: (trees.append((path, plan(self._df))), save(self, path, **kw))[1])
         getattr(module, name)(spark, data_dir("sf0.001"), scratch)
-        text = next(text for path, text in trees if f"/{written}/" in path)
-    else:
-        text = plan(getattr(module, name)(spark, data_dir("sf0.001")))
+        return next(text for path, text in trees if f"/{written}/" in path)
+    return plan(getattr(module, name)(spark, data_dir("sf0.001")))
+
+
+@pytest.mark.parametrize("name", DEDUPLICATED)
+def test_listings_are_not_gathered_before_the_dedup_shuffle(spark, scratch, monkeypatch, name):
+    text = dedup_plan(spark, scratch, monkeypatch, name)
     assert "HashAggregate" not in text.split("\n\n")[0].rsplit("Exchange", 1)[1]
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "random_sample",
+    ],
+)
+def test_dedup_tasks_grow_in_number_not_in_size(spark, scratch, monkeypatch, name):
+    """A task compares a bounded number of rows, however few shuffle partitions the session sets."""
+    from storelens.operators import dedup
+    from storelens.plans import listings as L
+
+    monkeypatch.setattr(dedup, "ROWS_TOGETHER", 100)
+    needed = -(-L.read_listings(spark, data_dir("sf0.001")).count() // 100)
+    assert needed > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    text = dedup_plan(spark, scratch, monkeypatch, name)
+    assert re.findall(r"hashpartitioning\(app.*, (\d+)\)", text) == [str(needed)]
+
+
 def test_fused_aggregate_scans_once(spark):
     from storelens.operators import fused_aggregate
     from storelens.plans import listings as L
