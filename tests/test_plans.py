@@ -146,6 +146,7 @@ def test_listings_are_not_gathered_before_the_dedup_shuffle(spark, scratch, monk
         "clean_missing_counts",
         "correlation_matrix",
         "dedup_rows",
+        "describe_numeric",
     ],
 )
 def test_dedup_tasks_grow_in_number_not_in_size(spark, scratch, monkeypatch, name):
