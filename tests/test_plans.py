@@ -149,6 +149,7 @@ def test_listings_are_not_gathered_before_the_dedup_shuffle(spark, scratch, monk
         "describe_numeric",
         "rating_histogram_include_lowest",
         "listing_clean_job",
+        "project_listing",
     ],
 )
 def test_dedup_tasks_grow_in_number_not_in_size(spark, scratch, monkeypatch, name):
