@@ -151,6 +151,7 @@ def test_listings_are_not_gathered_before_the_dedup_shuffle(spark, scratch, monk
         "listing_clean_job",
         "project_listing",
         "rating_histogram",
+        "top_by_rating",
     ],
 )
 def test_dedup_tasks_grow_in_number_not_in_size(spark, scratch, monkeypatch, name):
