@@ -152,6 +152,7 @@ def test_listings_are_not_gathered_before_the_dedup_shuffle(spark, scratch, monk
         "project_listing",
         "rating_histogram",
         "top_by_rating",
+        "top_rated_categories",
     ],
 )
 def test_dedup_tasks_grow_in_number_not_in_size(spark, scratch, monkeypatch, name):
