@@ -153,6 +153,7 @@ def test_listings_are_not_gathered_before_the_dedup_shuffle(spark, scratch, monk
         "rating_histogram",
         "top_by_rating",
         "top_rated_categories",
+        "write_clean",
     ],
 )
 def test_dedup_tasks_grow_in_number_not_in_size(spark, scratch, monkeypatch, name):
