@@ -154,6 +154,7 @@ def test_listings_are_not_gathered_before_the_dedup_shuffle(spark, scratch, monk
         "top_by_rating",
         "top_rated_categories",
         "write_clean",
+        "clean_listings",
     ],
 )
 def test_dedup_tasks_grow_in_number_not_in_size(spark, scratch, monkeypatch, name):
