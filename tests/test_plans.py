@@ -156,6 +156,7 @@ def test_listings_are_not_gathered_before_the_dedup_shuffle(spark, scratch, monk
         "write_clean",
         "clean_listings",
         "price_summary_by_type",
+        "top_by_installs",
     ],
 )
 def test_dedup_tasks_grow_in_number_not_in_size(spark, scratch, monkeypatch, name):
