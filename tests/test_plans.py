@@ -158,6 +158,7 @@ def test_listings_are_not_gathered_before_the_dedup_shuffle(spark, scratch, monk
         "price_summary_by_type",
         "top_by_installs",
         "numeric_ratings",
+        "rating_buckets",
     ],
 )
 def test_dedup_tasks_grow_in_number_not_in_size(spark, scratch, monkeypatch, name):
