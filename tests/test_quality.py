@@ -94,6 +94,17 @@ def test_column_dependencies_shuffle_a_row_once_for_each_column_with_many_values
     assert not re.search(r"hashpartitioning\(x#\d+L?, b#\d+, y#", text)
 
 
+def test_column_dependencies_deal_out_rows_in_the_shuffle_that_removes_repeats(spark, monkeypatch):
+    monkeypatch.setattr(keys, "MANY_VALUES", 500)
+    monkeypatch.setattr(keys, "ROWS_TOGETHER", 1000)
+    distinct, dedup = [], keys.dedup_rows
+    monkeypatch.setattr(keys, "dedup_rows", lambda *a, **kw: (distinct.append(dedup(*a, **kw)), distinct[-1])[1])
+    keys.column_dependencies(L.read_listings(spark, data_dir("sf0.001")))
+    text = plan(distinct[0])
+    assert shuffles(text) == 1 and re.search(r"hashpartitioning\(dealt_by#\d+L?, \d+\)", text)
+    assert not spark.sparkContext._jsc.getPersistentRDDs()  # nothing stays on the executors' disks
+
+
 def test_changes_lead_from_the_old_version_to_the_new(spark):
     rng = random.Random(5)
     pick = lambda n: [(rng.choice([None, "a", "b"]), rng.choice([None, 1.5, 2.0])) for _ in range(n)]
