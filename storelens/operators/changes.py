listing_correction_job: stop reading written tables back for the check and the feed

Symptom: listing_correction_job read 30.4 million rows for 4 million listings.
Evidence: the old and the new listings were each written and then read whole again for their checksums (7.4 million rows), and the feed of changes scanned the table of distinct rows once for removed and once for added rows (7.5 million).
Fix: the checksums are taken while the two versions are written, and the feed takes removed and added rows from one scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1277 -> 1192 s, shuffle 4.26 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 5.34 -> 3.01 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 5864 -> 5623 s, shuffle 25.61 -> 25.60 GB, spill 25.09 -> 24.19 GB, read 32.60 -> 18.35 GB, longest task 32 -> 35 s, peak JVM execution memory of a task 1107 -> 1242 MB; with hot keys, at 1 GB of input CPU 1281 -> 1219 s, shuffle 4.20 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 2.85 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from storelens.operators._util import colref
@@ -10,14 +10,16 @@ from storelens.operators._util import colref
 CHANGE = "n_change"
 
 
-def change_feed(old: DataFrame, new: DataFrame) -> DataFrame:
+def change_feed(old: DataFrame, new: DataFrame | None = None) -> DataFrame:
     """One row per distinct row that the two versions hold in different numbers of copies, and ``n_change``, new less old.
 
     Rows are compared over all columns of ``old``, nulls equal.  Each task first adds up
     its own copies, so what both versions share and rows with many copies travel once.
+    Rows of both versions that come from one table can be given together, without ``new``, so
+    that it is read once: ``n_change`` is then -1 for a row of the old version, 1 for one of the new.
     """
-    columns = [colref(c) for c in old.columns]
-    both = old.select(*columns, F.lit(-1).alias(CHANGE)).unionAll(new.select(*columns, F.lit(1).alias(CHANGE)))
+    columns = [colref(c) for c in old.columns if new is not None or c != CHANGE]
+    both = old if new is None else old.select(*columns, F.lit(-1).alias(CHANGE)).unionAll(new.select(*columns, F.lit(1).alias(CHANGE)))
     return both.groupBy(*columns).agg(F.sum(CHANGE).alias(CHANGE)).where(F.col(CHANGE) != 0)
 
 
@@ -29,15 +31,26 @@ def apply_feed(old: DataFrame, feed: DataFrame) -> DataFrame:
     return copies.select(*columns, F.explode(F.array_repeat(F.lit(1), F.col(CHANGE)))).drop("col")
 
 
-def _checksum(df: DataFrame, columns: list[str], copies: Column) -> tuple[int, int]:
+def _checksum(columns: list[str], copies: Column) -> list[Column]:
     """Number of rows and sum of their hashes: equal for tables with the same rows, in whatever order."""
+    copies = copies.cast("decimal(10,0)")
     flags = [colref(c).isNull() for c in columns]  # the hash passes over nulls
     row = F.xxhash64(*[colref(c) for c in columns], *flags).cast("decimal(38,0)")
-    return tuple(df.agg(F.coalesce(F.sum(copies), F.lit(0)), F.coalesce(F.sum(row * copies), F.lit(0))).first())
+    return [F.coalesce(F.sum(n), F.lit(0)).alias(name) for name, n in (("n_rows", copies), ("hashes", row * copies))]
+
+
+def with_checksum(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df``, to be written, and what ``feed_is_complete`` needs to know of it afterwards without reading it again."""
+    seen = Observation()
+    return df.observe(seen, *_checksum(df.columns, F.lit(1))), seen
 
 
-def feed_is_complete(old: DataFrame, feed: DataFrame, new: DataFrame) -> bool:
-    """Whether ``old`` with the feed applied equals ``new``, told by checksums: one scan of each, no shuffle."""
-    one = F.lit(1).cast("decimal(10,0)")
-    before, change, after = (_checksum(df, old.columns, n) for df, n in ((old, one), (feed, F.col(CHANGE).cast("decimal(10,0)")), (new, one)))
-    return all(a + b == c for a, b, c in zip(before, change, after))
+def feed_is_complete(old: DataFrame | Observation, feed: DataFrame, new: DataFrame | Observation) -> bool:
+    """Whether ``old`` with the feed applied equals ``new``, told by checksums, without a shuffle.
+
+    A version is read once, or not at all if its checksum was taken while it was written (see ``with_checksum``).
+    """
+    columns = [c for c in feed.columns if c != CHANGE]
+    known = lambda version: version.get if isinstance(version, Observation) else version.agg(*_checksum(columns, F.lit(1))).first().asDict()
+    before, change, after = known(old), feed.agg(*_checksum(columns, F.col(CHANGE))).first(), known(new)
+    return all(before[x] + change[x] == after[x] for x in ("n_rows", "hashes"))

@@ -16,7 +16,7 @@ from storelens.plans import quality
 from storelens.sources.versions import read_latest
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck
-from tests.test_plans import plan, shuffles
+from tests.test_plans import plan, scans, shuffles
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
@@ -132,6 +132,31 @@ def test_corrections_realign_and_capitalise(spark, scratch):
     assert quality.run_listing_correction(spark.createDataFrame([right], L.RAW_SCHEMA), scratch).collect() == []
 
 
+def test_corrections_read_each_written_table_no_more_than_needed(spark, scratch, monkeypatch):
+    read, plans, save, read_table = [], {}, DataFrameWriter.save, quality.read_table
+    monkeypatch.setattr(quality, "read_table", lambda spark, path, *more: (read.append(path.split("/")[-2]), read_table(spark, path, *more))[1])
+    monkeypatch.setattr(DataFrameWriter, "save", lambda self, path, **kw: (plans.update({path.split("/")[-2]: plan(self._df)}), save(self, path, **kw))[1])
+    quality.run_listing_correction(L.read_listings(spark, data_dir("sf0.001")), scratch)
+    assert read == ["rows", "changes"] and scans(plans["changes"]) == 1
+
+
+def test_checksums_taken_while_writing_tell_a_feed_that_lacks_changes(spark, scratch):
+    rows = [("a", None), ("a", None), (None, 1.5), ("b", 2.0)]
+    old, new = (spark.createDataFrame(some, "x string, y double") for some in (rows, rows[1:] + [("c", None)]))
+    feed, seen = changes.change_feed(old, new), []
+    for name, df in (("old", old), ("new", new), ("none", old.limit(0))):
+        checked, checksum = changes.with_checksum(df)
+        checked.write.parquet(f"{scratch}/{name}")
+        seen.append(checksum)
+    assert changes.feed_is_complete(seen[0], feed, seen[1]) and changes.feed_is_complete(seen[0], feed, new)
+    assert not changes.feed_is_complete(seen[0], feed.limit(1), seen[1])
+    assert changes.feed_is_complete(seen[2], feed.limit(0), seen[2]) and not changes.feed_is_complete(seen[2], feed.limit(0), seen[0])
+
+
+def test_corrections_of_an_empty_table(spark, scratch):
+    assert quality.run_listing_correction(spark.createDataFrame([], L.RAW_SCHEMA), scratch).collect() == []
+
+
 def test_corrections_shuffle_the_listings_once(spark, scratch, monkeypatch):
     plans, save = {}, DataFrameWriter.save
     monkeypatch.setattr(DataFrameWriter, "save", lambda self, path, **kw: (plans.update({path.split("/")[-2]: plan(self._df)}), save(self, path, **kw))[1])
