top_app_means: leave out rows that cannot lead before removing repeats

Symptom: top_app_means shuffled every listing with all its columns to return at most ten rows.
Evidence: over 4 million listings (0.06 GB), 394 MB were written to the shuffle that removes repeated rows, and both rankings read it whole, 789 MB in all.
Fix: a first scan of five columns finds installs and a rating that at least five different rows reach, told by their hashes so that copies of one row do not count twice. Rows below both cannot be in either ranking, and Spark drops them before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 742 -> 393 s, shuffle 3.99 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 1.11 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 302 -> 68 MB; at 6 GB of input CPU 3763 -> 1492 s, shuffle 24.01 -> 0.03 GB, spill 23.61 -> 0.00 GB, read 3.74 -> 6.66 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 1040 -> 68 MB; with hot keys, at 1 GB of input CPU 762 -> 375 s, shuffle 3.93 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.02 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 302 -> 68 MB.

@@ -16,6 +16,7 @@ from storelens.plans import listings as L
 from storelens.plans.cleaning import CLEANED_CTE_SQL
 
 TOP_N = 5
+PARTS = 100  # into which rows with the same installs or rating fall, to tell that they are not all the same row
 SAMPLE_SIZE = 10
 SAMPLE_SEED = 20240101
 CORRELATED_COLUMNS = ("rating", "reviews", "size")
@@ -196,6 +197,19 @@ def top_rows(cleaned: DataFrame, by: str) -> DataFrame:
     return top.select("position", "app", "category", "rating", "installs")
 
 
+def reached_by_top_rows(rows: DataFrame) -> DataFrame:
+    """One row: installs and rating that at least ``TOP_N`` different rows reach; null where fewer have a value.
+
+    ``rows`` are cleaned rows that may repeat.  Copies of a row fall into the same of a few
+    parts, so rows in different parts differ, and it is enough to look at the values of each part.
+    """
+    part = F.pmod(F.xxhash64("app", "reviews", "last_updated"), F.lit(PARTS)).alias("part")
+    measures = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"), part) for m in ("installs", "rating")])
+    place = F.row_number().over(Window.partitionBy("measure").orderBy(F.col("value").desc_nulls_last()))
+    last = rows.select(F.inline(measures)).distinct().withColumn("place", place).where(F.col("place") == TOP_N)
+    return last.agg(*[F.max(F.when(F.col("measure") == m, F.col("value"))).alias(m) for m in ("installs", "rating")])
+
+
 def app_means(cleaned: DataFrame) -> DataFrame:
     """Per app, the mean measure among the top rows by installs and by rating."""
     return _app_means(top_rows(cleaned, "installs"), "installs").unionByName(
@@ -248,8 +262,13 @@ def _app_means(top: DataFrame, measure: str) -> DataFrame:
 
 
 def top_app_means(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per app, the mean measure among the top five rows by installs and by rating (one bar per app)."""
-    return app_means(L.cleaned_listings(spark, tables_dir))
+    """Per app, the mean measure among the top five rows by installs and by rating (one bar per app).
+
+    Rows below what ``reached_by_top_rows`` tells can be in neither, and Spark drops them before the dedup.
+    """
+    reached = reached_by_top_rows(L.clean_rows(L.read_listings(spark, tables_dir))).select(F.struct("installs", "rating")).scalar()
+    can_lead = [reached[m].isNull() | (F.col(m) >= reached[m]) for m in ("installs", "rating")]
+    return app_means(L.cleaned_listings(spark, tables_dir).where(can_lead[0] | can_lead[1]))
 
 
 def sample_prices(raw: DataFrame, n: int, seed: int) -> DataFrame:

@@ -8,8 +8,11 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from storelens.plans import analysis, cleaning, jobs, profiles, report
+from storelens.plans import listings as L
+from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -70,6 +73,29 @@ def test_top_k_does_not_sort_the_table(spark):
     assert "TakeOrderedAndProject" in text and "rangepartitioning" not in text
 
 
+def test_top_app_means_dedup_only_rows_that_can_lead(spark, scratch):
+    # Made-up listings: the leader is there thirty times, many rows tie, some have no installs or rating, or no valid reviews.
+    listing = lambda i, installs, rating: (f"App {i}", "TOOLS", rating, "3M", "bad" if i % 9 == 8 else str(i), installs, "Free", "0", None, "Tools", "May 1, 2018")
+    rows = [listing(0, "9,000+", "5.0")] * 30 + [listing(i, f"{i // 6}00+", f"{i % 5}.5") for i in range(60)] * 2 + [listing(i, None, None) for i in range(5)]
+    for some in (rows, rows[:32], rows[-5:]):
+        raw = spark.createDataFrame(some, L.RAW_SCHEMA)
+        folder = f"{scratch}/{len(some)}"
+        raw.write.parquet(f"{folder}/app_listings.parquet")
+        found = analysis.top_app_means(spark, folder)
+        assert_same_rows(found.collect(), analysis.app_means(L.clean_listings_frame(raw)).collect())
+        reached, distinct = analysis.reached_by_top_rows(L.clean_rows(raw)).first(), L.clean_listings_frame(raw)
+        for measure in ("installs", "rating"):
+            if len(some) == len(rows):
+                leading, total = distinct.where(F.col(measure) >= reached[measure]).count(), distinct.count()
+                assert analysis.TOP_N <= leading < total / 2
+            else:
+                assert reached[measure] is None  # fewer than five different rows have a value
+    # the rows are told apart before they are shuffled
+    tree, details = plan(found).split("\n\n", 1)
+    number = re.search(r"Filter \((\d+)\)", tree[tree.index("Exchange") :]).group(1)
+    assert "Subquery" in re.search(rf"^\({number}\) Filter.*?^Condition : (.*?)$", details, re.M | re.S).group(1)
+
+
 def test_histogram_and_correlation_do_not_shuffle_rows(spark):
     for query in (analysis.rating_histogram, analysis.correlation_matrix):
         text = plan(query(spark, data_dir("sf0.001")))
